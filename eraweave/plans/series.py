@@ -21,8 +21,19 @@ from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS, da
 from eraweave.sources.tables import read_layouts, read_lines
 
 
+_LAYOUT_CACHE: dict[tuple[str, str, str], Dataset] = {}
+
+
 def dataset(spark: SparkSession, root: str, name: str) -> Dataset:
-    return dataset_from_table(read_layouts(spark, root), name)
+    """The dataset's layouts, read once per application and archive root.
+
+    The layout table is configuration; re-reading it for every query would
+    add a Spark job to each plan for nothing.
+    """
+    key = (spark.sparkContext.applicationId, root, name)
+    if key not in _LAYOUT_CACHE:
+        _LAYOUT_CACHE[key] = dataset_from_table(read_layouts(spark, root), name)
+    return _LAYOUT_CACHE[key]
 
 
 def records(spark: SparkSession, root: str, name: str) -> DataFrame:
