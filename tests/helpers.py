@@ -38,5 +38,16 @@ def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()
 
 
+def _cell(value) -> str:
+    if value is None or (not isinstance(value, (list, tuple)) and pd.isna(value)):
+        return "<null>"
+    if isinstance(value, float):
+        return repr(round(value, 9))
+    if hasattr(value, "date") and not isinstance(value, str):
+        return str(value.date()) if hasattr(value, "hour") else str(value)
+    return str(value)
+
+
 def sorted_records(pdf: pd.DataFrame, keys: list[str]) -> list[tuple]:
-    return sorted(map(tuple, pdf[keys].astype(str).itertuples(index=False)))
+    """Rows as comparable tuples: NULL spellings unified, floats rounded."""
+    return sorted(tuple(_cell(v) for v in row) for row in pdf[keys].itertuples(index=False))
