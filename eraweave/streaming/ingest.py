@@ -116,23 +116,27 @@ def send_heartbeat(spark: SparkSession, control: str) -> None:
     beat.write.mode("append").parquet(control)
 
 
-def daily_arrival_counts_stream(arrivals: DataFrame, delay: str) -> DataFrame:
-    """Lines and distinct files per dataset and UTC arrival day, closed by the watermark.
+def closed_file_days_stream(arrivals: DataFrame, delay: str) -> DataFrame:
+    """Lines per dataset, UTC arrival day and file, emitted once the day is closed.
 
-    First lines are counted per (dataset, day, file); then files and lines
-    per (dataset, day).  Both aggregations are windowed on event time, so a
-    day is emitted once, when the watermark passes its end.
+    The aggregation is windowed on event time, so each (day, file) row is
+    appended once, when the watermark passes the end of its day.
     """
     watermarked = arrivals.withWatermark("received_at", delay)
+    # Heartbeat rows (dataset NULL) are aggregated too: a filter here would be
+    # pushed into the scan and keep them from moving the watermark.
     per_file = (
-        watermarked.where(F.col("dataset").isNotNull())
-        .groupBy("dataset", F.window("received_at", "1 day").alias("day"), "file_path")
+        watermarked.groupBy("dataset", F.window("received_at", "1 day").alias("day"), "file_path")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    per_day = per_file.groupBy("dataset", F.window(F.window_time("day"), "1 day").alias("day")).agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files")
+    return per_file.select("dataset", utc_day(F.col("day.start")).alias("arrival_day"), "file_path", F.col("lines").cast("bigint"))
+
+
+def daily_counts(closed_file_days: DataFrame) -> DataFrame:
+    """Lines and distinct files per dataset and arrival day from the closed (day, file) rows."""
+    return closed_file_days.where(F.col("dataset").isNotNull()).groupBy("dataset", "arrival_day").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.countDistinct("file_path").alias("files")
     )
-    return per_day.select("dataset", utc_day(F.col("day.start")).alias("arrival_day"), F.col("lines").cast("bigint"), F.col("files").cast("bigint"))
 
 
 def stream_daily_arrival_counts(
@@ -140,20 +144,21 @@ def stream_daily_arrival_counts(
 ) -> DataFrame:
     """Lines and files per arrival day and dataset from the line streams.
 
-    Closed days are appended to ``out/days``.  With ``close`` a heartbeat is
-    sent after the landed lines are consumed, so every landed day is closed.
+    Closed (day, file) counts are appended to ``out/closed_days``; the day
+    totals are summed from that table.  With ``close`` a heartbeat is sent
+    after the landed lines are consumed, so every landed day is closed.
     ``delay`` bounds how late a line may arrive and still be counted.
     """
     out = _job_dir(spark, "arrival_counts", out)
-    control = f"{out}/_heartbeats"
+    control = f"{out}/heartbeats"
     spark.createDataFrame([], ARRIVAL_SCHEMA).write.mode("append").parquet(control)
 
     def run() -> None:
-        counts = daily_arrival_counts_stream(_arrivals(spark, root, control), delay)
+        closed = closed_file_days_stream(_arrivals(spark, root, control), delay)
         _run(
-            counts.writeStream.format("parquet")
-            .option("path", f"{out}/days")
-            .option("checkpointLocation", f"{out}/_checkpoints/days")
+            closed.writeStream.format("parquet")
+            .option("path", f"{out}/closed_days")
+            .option("checkpointLocation", f"{out}/_checkpoints/closed_days")
             .outputMode("append")
             .trigger(availableNow=True)
             .start()
@@ -161,10 +166,12 @@ def stream_daily_arrival_counts(
 
     run()
     if close:
-        send_heartbeat(spark, control)
-        run()
-        run()
-    return spark.read.parquet(f"{out}/days")
+        # A batch evicts with the watermark of the batch before it, so the
+        # first beat raises the watermark and the second one closes the days.
+        for _ in range(2):
+            send_heartbeat(spark, control)
+            run()
+    return daily_counts(spark.read.parquet(f"{out}/closed_days"))
 
 
 # ---------------------------------------------------------------- running extremes
@@ -183,15 +190,15 @@ def running_extremes_stream(parsed: DataFrame) -> DataFrame:
     lo = F.min(F.when(tmin.isNotNull(), F.struct(tmin.alias("v"), F.coalesce(day, late).alias("d"))))
     agg = parsed.groupBy("station").agg(hi.alias("_hi"), lo.alias("_lo"))
 
-    def dated(c):
-        return F.when(F.abs(c) < late, F.date_from_unix_date(F.abs(c)))
+    def dated(c, sign: int):
+        return F.when(c != sign * late, F.date_from_unix_date(c * sign))
 
     return agg.where(F.col("_hi").isNotNull() | F.col("_lo").isNotNull()).select(
         "station",
         F.col("_hi.v").alias("highest_max"),
-        dated(F.col("_hi.d")).alias("highest_date"),
+        dated(F.col("_hi.d"), -1).alias("highest_date"),
         F.col("_lo.v").alias("lowest_min"),
-        dated(F.col("_lo.d")).alias("lowest_date"),
+        dated(F.col("_lo.d"), 1).alias("lowest_date"),
     )
 
 
