@@ -30,14 +30,14 @@ def read_text_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     A missing file or an unmatched glob raises, so a load never silently
     reads nothing.
     """
-    files = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/{glob}")
+    files = spark.read.text(f"{root.rstrip('/')}/{glob}", wholetext=True)
     per_file = files.select(
         _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value"),
     )
     # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", "\n\\z", "")
     exploded = per_file.select(
         "file_path",
         "received_at",
