@@ -91,6 +91,20 @@ def quarantine_unmatched_lines(spark: SparkSession, root: str, table: str, locat
     return unmatched_files(spark, root)
 
 
+# Reference SQL (DuckDB, over the views archive_files, pressure_lines and
+# temperature_lines) for the manifest reconciliation below.
+MANIFEST_RECONCILIATION_SQL = """
+WITH a AS (SELECT file_path, count(*) AS announced FROM archive_files GROUP BY 1),
+     l AS (SELECT DISTINCT file_path FROM pressure_lines UNION SELECT DISTINCT file_path FROM temperature_lines)
+SELECT coalesce(a.file_path, l.file_path) AS file_path, coalesce(a.announced, 0) AS announced,
+       l.file_path IS NOT NULL AS landed,
+       CASE WHEN coalesce(a.announced, 0) > 0 AND l.file_path IS NULL THEN 'missing'
+            WHEN l.file_path IS NOT NULL AND coalesce(a.announced, 0) = 0 THEN 'unannounced'
+            WHEN l.file_path IS NOT NULL AND a.announced > 1 THEN 'repeated' ELSE 'ok' END AS issue
+FROM a FULL OUTER JOIN l ON a.file_path = l.file_path
+"""
+
+
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Manifest against landed files: missing, unannounced, repeated or ok."""
     announced = read_manifest(spark, root).groupBy("file_path").agg(F.count(F.lit(1)).alias("announced"))

@@ -18,11 +18,26 @@ def read_archive_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A landed table stored as a few large Parquet row groups scans in a few
+    tasks, which would leave the per-line parsing on a few cores.  Such a scan
+    is hash-partitioned on ``keys`` (deterministic, so a retried task sees
+    the same rows); a scan that already has enough splits, as any large
+    archive does, is left as it is and costs no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
 def read_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """The landed lines of one dataset: file_path, line_no, line, station, received_at."""
     if dataset not in DATASETS:
         raise ValueError(f"unknown dataset {dataset!r}")
-    return read_archive_table(spark, root, f"{dataset}_lines")
+    return spread(read_archive_table(spark, root, f"{dataset}_lines"), ("file_path", "line_no"))
 
 
 def read_layouts(spark: SparkSession, root: str) -> DataFrame:

@@ -220,18 +220,7 @@ def test_line_quality_classes_sum_to_total(spark, sf01):
 
 def test_manifest_reconciliation_against_sql(spark, sf01):
     got = quality.manifest_reconciliation(spark, sf01).toPandas()
-    ref = duck(sf01).sql(
-        """
-        WITH a AS (SELECT file_path, count(*) AS announced FROM archive_files GROUP BY 1),
-             l AS (SELECT DISTINCT file_path FROM pressure_lines UNION SELECT DISTINCT file_path FROM temperature_lines)
-        SELECT coalesce(a.file_path, l.file_path) AS file_path, coalesce(a.announced, 0) AS announced,
-               l.file_path IS NOT NULL AS landed,
-               CASE WHEN coalesce(a.announced, 0) > 0 AND l.file_path IS NULL THEN 'missing'
-                    WHEN l.file_path IS NOT NULL AND coalesce(a.announced, 0) = 0 THEN 'unannounced'
-                    WHEN l.file_path IS NOT NULL AND a.announced > 1 THEN 'repeated' ELSE 'ok' END AS issue
-        FROM a FULL OUTER JOIN l ON a.file_path = l.file_path
-        """
-    ).df()
+    ref = duck(sf01).sql(quality.MANIFEST_RECONCILIATION_SQL).df()
     keys = ["file_path", "announced", "landed", "issue"]
     assert sorted_records(got, keys) == sorted_records(ref, keys)
 
