@@ -94,15 +94,22 @@ def parse_records(lines: DataFrame, dataset: Dataset, layouts: tuple[Layout, ...
     """
     layouts = dataset.layouts if layouts is None else layouts
     clean = strip_bom(F.col("line"))
-    # Layout and tokens come out of a generator, so they are computed once per
-    # line: later filters on derived columns stop at the generator instead of
-    # being rewritten into repeated regular-expression calls below it.
+    # Glob matches and tokens come out of a generator, so they are computed
+    # once per line: later filters on derived columns stop at the generator
+    # instead of being rewritten into repeated pattern matching below it.
+    flags = [f"_m{i}" for i in range(len(layouts))]
     parsed = F.struct(
-        layout_name(F.col("file_path"), layouts).alias("layout"),
+        *[glob_matches(F.col("file_path"), lay.path_glob).alias(flag) for lay, flag in zip(layouts, flags)],
         split_whitespace(clean).alias("_raw"),
         starts_with_whitespace(clean).alias("_indented"),
     )
-    tokenised = lines.select("*", F.inline(F.array(parsed))).where(F.col("layout").isNotNull())
+    generated = lines.select("*", F.inline(F.array(parsed)))
+    matches = reduce(lambda a, b: a + b, [F.col(f).cast("int") for f in flags]) if flags else F.lit(0)
+    chosen = None
+    for lay, flag in zip(layouts, flags):
+        chosen = F.when(F.col(flag), F.lit(lay.name)) if chosen is None else chosen.when(F.col(flag), F.lit(lay.name))
+    layout_of_line = F.when(matches == 1, chosen) if chosen is not None else F.lit(None).cast("string")
+    tokenised = generated.withColumn("layout", layout_of_line).drop(*flags).where(F.col("layout").isNotNull())
     fillers = [lay.name for lay in layouts if lay.filler is not None]
     if fillers:
         # An indented line of a filler layout leaves the filler empty.
