@@ -8,6 +8,8 @@ and commits atomically: a failed job leaves no table behind.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,21 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Cut a long lineage before a multi-pass consumer such as model fitting.
+
+    The rows are checkpointed into ``spark.checkpoint.dir`` (reliable storage,
+    so a lost executor does not force recomputation from the archive); a
+    session without one writes them under the shared folder instead.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/eraweave/materialized/{name}_{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under ``name``, replacing any view of that name."""
     df.createOrReplaceTempView(name)
