@@ -11,7 +11,7 @@ archive is read once however many layouts exist.
 from __future__ import annotations
 
 import re
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +64,10 @@ def layout_name(path: Column, layouts: tuple[Layout, ...]) -> Column:
     return F.when(layout_match_count(path, layouts) == 1, expr.otherwise(F.lit(None)))
 
 
-def _by_layout(layout: Column, values: dict[str, Column], default: Column) -> Column:
-    """CASE on the layout name, grouping layouts that share an expression."""
-    groups: dict[str, tuple[list[str], Column]] = {}
-    for name, value in values.items():
-        key = str(value)
+def _by_layout(layout: Column, values: dict[str, tuple[object, Column]], default: Column) -> Column:
+    """CASE on the layout name; layouts whose values share a key share a branch."""
+    groups: dict[object, tuple[list[str], Column]] = {}
+    for name, (key, value) in values.items():
         groups.setdefault(key, ([], value))[0].append(name)
     expr = None
     for names, value in groups.values():
@@ -93,6 +92,29 @@ def parse_records(lines: DataFrame, dataset: Dataset, layouts: tuple[Layout, ...
     Short lines are kept and flagged; callers decide to fail or quarantine.
     """
     layouts = dataset.layouts if layouts is None else layouts
+    ex = _parse_expressions(dataset, layouts, lines.sparkSession.sparkContext.applicationId)
+    tokenised = lines.select("*", F.inline(F.array(ex["parsed"]))).where(F.col("layout").isNotNull())
+    tokenised = tokenised.withColumn("_tokens", ex["tokens"])
+    passthrough = [c for c in lines.columns if c not in ex["columns"]]
+    records = tokenised.select(
+        *passthrough,
+        "layout",
+        F.size("_raw").cast("int").alias("raw_token_count"),
+        F.get(F.col("_raw"), 0).alias("first_token"),
+        F.size("_tokens").cast("int").alias("token_count"),
+        ex["field_count"].alias("field_count"),
+        *[expr.alias(name) for name, expr in ex["columns"].items()],
+    )
+    return records.withColumns({"short": F.col("token_count") < F.col("field_count"), "obs_date": ex["obs_date"]})
+
+
+@lru_cache(maxsize=64)
+def _parse_expressions(dataset: Dataset, layouts: tuple[Layout, ...], application_id: str) -> dict:
+    """The parsing expressions of a set of layouts, built once per application.
+
+    Building a column expression is a round trip to the JVM; the expressions
+    depend only on the layouts, so every parse of the same layouts reuses them.
+    """
     clean = strip_bom(F.col("line"))
     # Layout and tokens come out of a generator, so they are computed once per
     # line: later filters on derived columns stop at the generator instead of
@@ -102,40 +124,34 @@ def parse_records(lines: DataFrame, dataset: Dataset, layouts: tuple[Layout, ...
         split_whitespace(clean).alias("_raw"),
         starts_with_whitespace(clean).alias("_indented"),
     )
-    tokenised = lines.select("*", F.inline(F.array(parsed))).where(F.col("layout").isNotNull())
     fillers = [lay.name for lay in layouts if lay.filler is not None]
+    tokens = F.col("_raw")
     if fillers:
         # An indented line of a filler layout leaves the filler empty.
         padded = F.col("layout").isin(*fillers) & F.col("_indented")
-        tokenised = tokenised.withColumn(
-            "_tokens", F.when(padded, F.concat(F.array(F.lit("")), F.col("_raw"))).otherwise(F.col("_raw"))
-        )
-    else:
-        tokenised = tokenised.withColumn("_tokens", F.col("_raw"))
-
+        tokens = F.when(padded, F.concat(F.array(F.lit("")), F.col("_raw"))).otherwise(F.col("_raw"))
     layout = F.col("layout")
     tok = F.col("_tokens")
-    field_count = _by_layout(layout, {lay.name: F.lit(lay.field_count) for lay in layouts}, F.lit(None))
+    field_count = _by_layout(
+        layout, {lay.name: (lay.field_count, F.lit(lay.field_count)) for lay in layouts}, F.lit(None)
+    ).cast("int")
     cols = {}
     for column in dataset.columns:
         per_layout = {}
         for lay in layouts:
             pos = lay.position(column)
-            per_layout[lay.name] = F.get(tok, pos) if pos is not None else F.lit(lay.missing_marker)
+            if pos is None:
+                per_layout[lay.name] = (("pad", lay.missing_marker), F.lit(lay.missing_marker))
+            else:
+                per_layout[lay.name] = (("token", pos), F.get(tok, pos))
         cols[column] = _by_layout(layout, per_layout, F.lit(None).cast("string"))
-    passthrough = [c for c in lines.columns if c not in cols]
-    records = tokenised.select(
-        *passthrough,
-        "layout",
-        F.size("_raw").cast("int").alias("raw_token_count"),
-        F.get(F.col("_raw"), 0).alias("first_token"),
-        F.size(tok).cast("int").alias("token_count"),
-        field_count.cast("int").alias("field_count"),
-        *[expr.alias(name) for name, expr in cols.items()],
-    )
-    return records.withColumn("short", F.col("token_count") < F.col("field_count")).withColumn(
-        "obs_date", valid_date(F.col("year"), F.col("month"), F.col("day"))
-    )
+    return {
+        "parsed": parsed,
+        "tokens": tokens,
+        "field_count": field_count,
+        "columns": cols,
+        "obs_date": valid_date(F.col("year"), F.col("month"), F.col("day")),
+    }
 
 
 def short_line_message() -> Column:
