@@ -13,6 +13,45 @@ from pyspark.sql import functions as F
 
 from eraweave.operators.typed import SLOTS, with_daily_mean
 from eraweave.plans import series
+from eraweave.plans.daily import DAILY_MEAN_TEMPERATURE_SQL, TYPED_PRESSURE_SQL, TYPED_TEMPERATURE_SQL
+
+
+# Reference SQL (DuckDB) for the statistics below, over the typed series.
+_WITH_MEAN = f"""
+SELECT t.*, d.daily_mean FROM ({TYPED_TEMPERATURE_SQL}) AS t JOIN ({DAILY_MEAN_TEMPERATURE_SQL}) AS d USING (station, obs_date)
+"""
+MONTHLY_TEMPERATURE_CLIMATOLOGY_SQL = f"""
+SELECT station, month(obs_date) AS month, count(*) AS days, avg(daily_mean) AS mean_temp,
+       stddev_samp(daily_mean) AS stddev_temp, min(daily_mean) AS min_temp, max(daily_mean) AS max_temp,
+       count(DISTINCT year(obs_date)) AS years
+FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS d WHERE daily_mean IS NOT NULL GROUP BY 1, 2
+"""
+ANNUAL_TEMPERATURE_SUMMARY_SQL = f"""
+SELECT station, year(obs_date) AS year, count(daily_mean) AS days_with_mean, avg(daily_mean) AS annual_mean,
+       min(temperature_min) AS lowest_min, max(temperature_max) AS highest_max
+FROM ({_WITH_MEAN}) AS t GROUP BY 1, 2
+"""
+FROST_DAYS_PER_YEAR_SQL = f"""
+SELECT station, year(obs_date) AS year, count(*) FILTER (WHERE temperature_min < 0) AS frost_days,
+       count(*) FILTER (WHERE temperature_max < 0) AS ice_days,
+       count(temperature_min) AS days_with_min, count(temperature_max) AS days_with_max
+FROM ({TYPED_TEMPERATURE_SQL}) AS t GROUP BY 1, 2
+HAVING count(temperature_min) + count(temperature_max) > 0
+"""
+GROWING_DEGREE_DAYS_SQL = f"""
+SELECT station, year(obs_date) AS year, sum(greatest(daily_mean - 5, 0)) AS gdd, count(*) AS days
+FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS d WHERE daily_mean IS NOT NULL GROUP BY 1, 2
+"""
+DIURNAL_RANGE_MONTHLY_SQL = f"""
+SELECT station, year(obs_date) AS year, month(obs_date) AS month, count(*) AS days,
+       avg(temperature_max - temperature_min) AS mean_range
+FROM ({TYPED_TEMPERATURE_SQL}) AS t WHERE temperature_min IS NOT NULL AND temperature_max IS NOT NULL GROUP BY 1, 2, 3
+"""
+MONTHLY_PRESSURE_STATS_SQL = f"""
+SELECT station, layout, year(obs_date) AS year, month(obs_date) AS month, count(*) AS days,
+       avg(pressure_morn) AS mean_pressure, min(pressure_morn) AS min_pressure, max(pressure_morn) AS max_pressure
+FROM ({TYPED_PRESSURE_SQL}) AS t WHERE pressure_morn IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
 
 
 def _day_number(c: str = "obs_date") -> Column:

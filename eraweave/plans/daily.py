@@ -15,14 +15,57 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eraweave.operators.merge import latest_per_day, merge_into
+from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
 from eraweave.operators.typed import daily_mean as _daily_mean
 from eraweave.plans import series
-from eraweave.plans.loads import REJECT_COLUMNS, default_target
+from eraweave.plans.loads import ACCEPTED_PRESSURE_SQL, ACCEPTED_TEMPERATURE_SQL, REJECT_COLUMNS, default_target
 from eraweave.plans.quality import accepted_both
 from eraweave.sources.catalog import read_table, table_exists, write_table
 from eraweave.sources.tables import DATASETS
 
 
+def _merged_sql(accepted: str, readings: tuple[str, ...]) -> str:
+    return f"""
+SELECT station, obs_date, {", ".join(readings)}, file_path, line_no, layout, received_at
+FROM ({accepted}) AS accepted
+WHERE obs_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station, obs_date ORDER BY received_at DESC, file_path DESC, line_no DESC) = 1
+"""
+
+
+def _typed_sql(merged: str, readings: tuple[str, ...]) -> str:
+    def value(c: str) -> str:
+        return (
+            f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+([.,][0-9]+)?') AND {c} NOT IN ('-999', '-99.9', '9999.9') "
+            f"THEN CAST(replace({c}, ',', '.') AS DOUBLE) END AS {c}"
+        )
+
+    return f"SELECT station, obs_date, layout, {', '.join(value(c) for c in readings)} FROM ({merged}) AS merged"
+
+
+# Reference SQL (DuckDB) for the merged daily series and their typed views.
+MERGED_PRESSURE_SQL = _merged_sql(ACCEPTED_PRESSURE_SQL, PRESSURE_READINGS)
+MERGED_TEMPERATURE_SQL = _merged_sql(ACCEPTED_TEMPERATURE_SQL, TEMPERATURE_READINGS)
+UPSERT_LATEST_PRESSURE_SQL = (
+    f"SELECT station, obs_date, {', '.join(PRESSURE_READINGS)}, file_path, line_no FROM ({MERGED_PRESSURE_SQL}) AS merged"
+)
+UPSERT_LATEST_TEMPERATURE_SQL = (
+    f"SELECT station, obs_date, {', '.join(TEMPERATURE_READINGS)}, file_path, line_no FROM ({MERGED_TEMPERATURE_SQL}) AS merged"
+)
+TYPED_PRESSURE_SQL = _typed_sql(MERGED_PRESSURE_SQL, PRESSURE_READINGS)
+TYPED_TEMPERATURE_SQL = _typed_sql(MERGED_TEMPERATURE_SQL, TEMPERATURE_READINGS)
+DAILY_MEAN_TEMPERATURE_SQL = f"""
+SELECT station, obs_date,
+       CASE WHEN temperature_mean IS NOT NULL THEN temperature_mean
+            WHEN temperature_morn IS NOT NULL AND temperature_noon IS NOT NULL AND temperature_even IS NOT NULL
+            THEN (temperature_morn + temperature_noon + temperature_even) / 3.0 END AS daily_mean,
+       CASE WHEN temperature_mean IS NOT NULL THEN 'stated'
+            WHEN temperature_morn IS NOT NULL AND temperature_noon IS NOT NULL AND temperature_even IS NOT NULL
+            THEN 'three_readings' ELSE 'none' END AS source
+FROM ({TYPED_TEMPERATURE_SQL}) AS typed
+"""
+
+
 def merged_columns(spark: SparkSession, root: str, name: str) -> list[str]:
     ds = series.dataset(spark, root, name)
     return ["station", "obs_date", *ds.reading_columns, "file_path", "line_no"]

@@ -31,10 +31,27 @@ from eraweave.operators.parse import (
     short_line_error_from,
 )
 from eraweave.sources.catalog import count_table_rows, read_table, register_view, shared_dir, write_table
-from eraweave.plans import series
+from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
+from eraweave.plans import reference_sql, series
 from eraweave.sources.tables import DATASETS, read_lines
 
 REJECT_COLUMNS = ("file_path", "line_no", "layout", "line", "token_count")
+
+# Reference SQL (DuckDB, over the views layouts and <dataset>_lines): every
+# accepted record with its layout and arrival time, and the stored tables of
+# the tolerant loads.
+ACCEPTED_PRESSURE_SQL = reference_sql("accepted_pressure_records")
+ACCEPTED_TEMPERATURE_SQL = reference_sql("accepted_temperature_records")
+LOAD_PRESSURE_WITH_REJECTS_SQL = (
+    'SELECT station, file_path, line_no, "year", "month", "day", '
+    + ", ".join(PRESSURE_READINGS)
+    + f", obs_date FROM ({ACCEPTED_PRESSURE_SQL}) AS accepted"
+)
+LOAD_TEMPERATURE_WITH_REJECTS_SQL = (
+    'SELECT station, file_path, line_no, "year", "month", "day", '
+    + ", ".join(TEMPERATURE_READINGS)
+    + f", obs_date FROM ({ACCEPTED_TEMPERATURE_SQL}) AS accepted"
+)
 AUDIT_SCHEMA = (
     "dataset STRING, status STRING, input_rows BIGINT, table_rows BIGINT, "
     "counts_match BOOLEAN, error STRING"

@@ -42,7 +42,8 @@ def _cell(value) -> str:
     if value is None or (not isinstance(value, (list, tuple)) and pd.isna(value)):
         return "<null>"
     if isinstance(value, float):
-        return str(int(value)) if value.is_integer() else repr(round(value, 9))
+        value = round(value, 9)
+        return str(int(value)) if value.is_integer() else repr(value)
     if hasattr(value, "date") and not isinstance(value, str):
         return str(value.date()) if hasattr(value, "hour") else str(value)
     return str(value)
