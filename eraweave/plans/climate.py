@@ -53,6 +53,90 @@ SELECT station, layout, year(obs_date) AS year, month(obs_date) AS month, count(
 FROM ({TYPED_PRESSURE_SQL}) AS t WHERE pressure_morn IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
+_DAILY = f"SELECT * FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS d WHERE daily_mean IS NOT NULL"
+STATION_COVERAGE_SUMMARY_SQL = f"""
+SELECT dataset, station, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*) AS observed_days,
+       CAST(max(obs_date) - min(obs_date) + 1 AS BIGINT) AS span_days,
+       count(*) / (max(obs_date) - min(obs_date) + 1) AS coverage
+FROM (SELECT 'pressure' AS dataset, station, obs_date FROM ({TYPED_PRESSURE_SQL}) AS p
+      UNION ALL SELECT 'temperature', station, obs_date FROM ({TYPED_TEMPERATURE_SQL}) AS t) AS m
+GROUP BY 1, 2
+"""
+YEARLY_COMPLETENESS_SQL = f"""
+SELECT dataset, station, year, count(*) AS observed_days, count(*) FILTER (WHERE usable) AS usable_days,
+       CAST(dayofyear(make_date(year, 12, 31)) AS INTEGER) AS days_in_year,
+       count(*) FILTER (WHERE usable) / dayofyear(make_date(year, 12, 31)) AS completeness
+FROM (SELECT 'pressure' AS dataset, station, CAST(year(obs_date) AS INTEGER) AS year, pressure_morn IS NOT NULL AS usable FROM ({TYPED_PRESSURE_SQL}) AS p
+      UNION ALL SELECT 'temperature', station, CAST(year(obs_date) AS INTEGER), daily_mean IS NOT NULL FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS t) AS u
+GROUP BY 1, 2, 3
+"""
+PRESSURE_TEMPERATURE_DAILY_SQL = f"""
+SELECT p.station, p.obs_date, p.pressure_morn, t.daily_mean
+FROM ({TYPED_PRESSURE_SQL}) AS p JOIN ({DAILY_MEAN_TEMPERATURE_SQL}) AS t USING (station, obs_date)
+"""
+DAY_TO_DAY_SPIKES_SQL = f"""
+SELECT d.station, d.obs_date, d.daily_mean, p.daily_mean AS previous_mean, n.daily_mean AS next_mean
+FROM ({_DAILY}) AS d
+JOIN ({_DAILY}) AS p ON p.station = d.station AND p.obs_date = d.obs_date - 1
+JOIN ({_DAILY}) AS n ON n.station = d.station AND n.obs_date = d.obs_date + 1
+WHERE abs(d.daily_mean - p.daily_mean) > 15 AND abs(d.daily_mean - n.daily_mean) > 15
+"""
+FILL_SINGLE_DAY_GAPS_SQL = f"""
+SELECT p.station, CAST(p.obs_date + 1 AS DATE) AS obs_date, (p.daily_mean + n.daily_mean) / 2 AS daily_mean, true AS filled
+FROM ({_DAILY}) AS p JOIN ({_DAILY}) AS n ON n.station = p.station AND n.obs_date = p.obs_date + 2
+WHERE NOT EXISTS (SELECT 1 FROM ({_DAILY}) AS m WHERE m.station = p.station AND m.obs_date = p.obs_date + 1)
+"""
+RECORD_SETTING_DAYS_SQL = f"""
+SELECT station, obs_date, temperature_max, previous_record FROM (
+    SELECT station, obs_date, temperature_max,
+           max(temperature_max) OVER (PARTITION BY station ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+    FROM ({TYPED_TEMPERATURE_SQL}) AS t WHERE temperature_max IS NOT NULL) AS r
+WHERE previous_record IS NULL OR temperature_max > previous_record
+"""
+TOP10_WARMEST_DAYS_SQL = f"""
+SELECT station, obs_date, value, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT station, obs_date, value, rank() OVER (PARTITION BY station ORDER BY value DESC) AS rank
+    FROM (SELECT station, obs_date, coalesce(temperature_max, daily_mean) AS value FROM ({_WITH_MEAN}) AS w) AS v
+    WHERE value IS NOT NULL) AS r
+WHERE rank <= 10
+"""
+ROLLING_30_DAY_MEAN_TEMPERATURE_SQL = f"""
+SELECT a.station, a.obs_date, avg(b.daily_mean) AS rolling_mean, CAST(count(b.daily_mean) AS INTEGER) AS days_used
+FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS a
+LEFT JOIN ({DAILY_MEAN_TEMPERATURE_SQL}) AS b
+  ON b.station = a.station AND b.obs_date BETWEEN a.obs_date - 29 AND a.obs_date
+GROUP BY 1, 2
+"""
+INTERNAL_CONSISTENCY_VIOLATIONS_SQL = f"""
+SELECT station, obs_date, column_name, value, temperature_min, temperature_max FROM (
+    SELECT station, obs_date, 'temperature_min' AS column_name, temperature_min AS value, temperature_min, temperature_max,
+           temperature_min > temperature_max AS bad FROM ({TYPED_TEMPERATURE_SQL}) AS t
+    UNION ALL SELECT station, obs_date, 'temperature_morn', temperature_morn, temperature_min, temperature_max,
+           temperature_morn < temperature_min OR temperature_morn > temperature_max FROM ({TYPED_TEMPERATURE_SQL}) AS t
+    UNION ALL SELECT station, obs_date, 'temperature_noon', temperature_noon, temperature_min, temperature_max,
+           temperature_noon < temperature_min OR temperature_noon > temperature_max FROM ({TYPED_TEMPERATURE_SQL}) AS t
+    UNION ALL SELECT station, obs_date, 'temperature_even', temperature_even, temperature_min, temperature_max,
+           temperature_even < temperature_min OR temperature_even > temperature_max FROM ({TYPED_TEMPERATURE_SQL}) AS t
+    UNION ALL SELECT station, obs_date, 'temperature_mean', temperature_mean, temperature_min, temperature_max,
+           temperature_mean < temperature_min OR temperature_mean > temperature_max FROM ({TYPED_TEMPERATURE_SQL}) AS t
+) AS c
+WHERE temperature_min IS NOT NULL AND temperature_max IS NOT NULL AND value IS NOT NULL AND bad
+"""
+PRESSURE_REDUCTION_OFFSETS_SQL = f"""
+SELECT station, CAST(month(obs_date) AS INTEGER) AS month, slot, count(*) AS examples,
+       avg(pressure - pressure_reduced) AS mean_offset, avg(temp) AS mean_temp
+FROM (
+    SELECT station, obs_date, 'morn' AS slot, pressure_morn AS pressure, temp_morn AS temp, pressure_reduced_morn AS pressure_reduced
+    FROM ({TYPED_PRESSURE_SQL}) AS t WHERE layout = 'pressure_1859'
+    UNION ALL SELECT station, obs_date, 'noon', pressure_noon, temp_noon, pressure_reduced_noon
+    FROM ({TYPED_PRESSURE_SQL}) AS t WHERE layout = 'pressure_1859'
+    UNION ALL SELECT station, obs_date, 'even', pressure_even, temp_even, pressure_reduced_even
+    FROM ({TYPED_PRESSURE_SQL}) AS t WHERE layout = 'pressure_1859'
+) AS s
+WHERE pressure IS NOT NULL AND pressure_reduced IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 
 def _day_number(c: str = "obs_date") -> Column:
     return F.unix_date(F.col(c))

@@ -105,6 +105,49 @@ FROM a FULL OUTER JOIN l ON a.file_path = l.file_path
 """
 
 
+def _accepted_both_sql() -> str:
+    from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
+    from eraweave.plans.loads import ACCEPTED_PRESSURE_SQL, ACCEPTED_TEMPERATURE_SQL
+
+    return f"""
+SELECT 'pressure' AS dataset, station, file_path, line_no, layout, "year", "month", "day", obs_date,
+       [{", ".join(PRESSURE_READINGS)}] AS readings
+FROM ({ACCEPTED_PRESSURE_SQL}) AS p
+UNION ALL
+SELECT 'temperature' AS dataset, station, file_path, line_no, layout, "year", "month", "day", obs_date,
+       [{", ".join(TEMPERATURE_READINGS)}] AS readings
+FROM ({ACCEPTED_TEMPERATURE_SQL}) AS t
+"""
+
+
+# Reference SQL (DuckDB) for the record-level reports below.
+ACCEPTED_BOTH_SQL = _accepted_both_sql()
+INVALID_DATE_ROWS_SQL = f"""
+SELECT dataset, file_path, line_no, "year", "month", "day",
+       CASE WHEN regexp_full_match("year", '[0-9]+') AND regexp_full_match("month", '[0-9]+') AND regexp_full_match("day", '[0-9]+')
+            THEN 'impossible_date' ELSE 'not_numeric' END AS reason
+FROM ({ACCEPTED_BOTH_SQL}) AS a WHERE obs_date IS NULL
+"""
+ERA_YEAR_MISMATCH_SQL = f"""
+SELECT a.layout, a.file_path, a.line_no, a.obs_date, l.first_year, l.last_year
+FROM ({ACCEPTED_BOTH_SQL}) AS a JOIN layouts AS l ON l.layout = a.layout
+WHERE a.obs_date IS NOT NULL AND (year(a.obs_date) < l.first_year OR (l.last_year IS NOT NULL AND year(a.obs_date) > l.last_year))
+"""
+MISSING_DAY_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT dataset, station, obs_date FROM ({ACCEPTED_BOTH_SQL}) AS a WHERE obs_date IS NOT NULL),
+     p AS (SELECT *, lag(obs_date) OVER (PARTITION BY dataset, station ORDER BY obs_date) AS prev FROM d)
+SELECT dataset, station, CAST(prev + 1 AS DATE) AS gap_start, CAST(obs_date - 1 AS DATE) AS gap_end,
+       CAST(obs_date - prev - 1 AS INTEGER) AS gap_days
+FROM p WHERE obs_date - prev > 1
+"""
+DUPLICATE_STATION_DATES_SQL = f"""
+SELECT dataset, station, obs_date, count(DISTINCT file_path) AS file_count, count(*) AS row_count,
+       count(DISTINCT readings) AS versions
+FROM ({ACCEPTED_BOTH_SQL}) AS a WHERE obs_date IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT file_path) >= 2
+"""
+
+
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Manifest against landed files: missing, unannounced, repeated or ok."""
     announced = read_manifest(spark, root).groupBy("file_path").agg(F.count(F.lit(1)).alias("announced"))

@@ -22,6 +22,20 @@ CASES = [
     ("diurnal_range_monthly", climate.diurnal_range_monthly, climate.DIURNAL_RANGE_MONTHLY_SQL),
     ("monthly_pressure_stats", climate.monthly_pressure_stats, climate.MONTHLY_PRESSURE_STATS_SQL),
     ("manifest_reconciliation", quality.manifest_reconciliation, quality.MANIFEST_RECONCILIATION_SQL),
+    ("invalid_date_rows", quality.invalid_date_rows, quality.INVALID_DATE_ROWS_SQL),
+    ("era_year_mismatch", quality.era_year_mismatch, quality.ERA_YEAR_MISMATCH_SQL),
+    ("missing_day_gaps", quality.missing_day_gaps, quality.MISSING_DAY_GAPS_SQL),
+    ("duplicate_station_dates", quality.duplicate_station_dates, quality.DUPLICATE_STATION_DATES_SQL),
+    ("station_coverage_summary", climate.station_coverage_summary, climate.STATION_COVERAGE_SUMMARY_SQL),
+    ("yearly_completeness", climate.yearly_completeness, climate.YEARLY_COMPLETENESS_SQL),
+    ("pressure_temperature_daily", climate.pressure_temperature_daily, climate.PRESSURE_TEMPERATURE_DAILY_SQL),
+    ("day_to_day_spikes", climate.day_to_day_spikes, climate.DAY_TO_DAY_SPIKES_SQL),
+    ("fill_single_day_gaps", climate.fill_single_day_gaps, climate.FILL_SINGLE_DAY_GAPS_SQL),
+    ("record_setting_days", climate.record_setting_days, climate.RECORD_SETTING_DAYS_SQL),
+    ("top10_warmest_days", climate.top10_warmest_days, climate.TOP10_WARMEST_DAYS_SQL),
+    ("rolling_30_day_mean_temperature", climate.rolling_30_day_mean_temperature, climate.ROLLING_30_DAY_MEAN_TEMPERATURE_SQL),
+    ("internal_consistency_violations", climate.internal_consistency_violations, climate.INTERNAL_CONSISTENCY_VIOLATIONS_SQL),
+    ("pressure_reduction_offsets", climate.pressure_reduction_offsets, climate.PRESSURE_REDUCTION_OFFSETS_SQL),
 ]
 
 
