@@ -137,6 +137,56 @@ WHERE pressure IS NOT NULL AND pressure_reduced IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+YEARLY_EXTREME_DAYS_SQL = f"""
+WITH d AS (SELECT *, CAST(year(obs_date) AS INTEGER) AS year,
+                  max(daily_mean) OVER (PARTITION BY station, year(obs_date)) AS hi,
+                  min(daily_mean) OVER (PARTITION BY station, year(obs_date)) AS lo
+           FROM ({_DAILY}) AS x)
+SELECT station, year, 'warmest' AS kind, obs_date, daily_mean FROM d WHERE daily_mean = hi
+UNION ALL
+SELECT station, year, 'coldest', obs_date, daily_mean FROM d WHERE daily_mean = lo
+"""
+
+
+def _spells_sql(days: str, value: str, name: str, agg: str, min_days: int) -> str:
+    return f"""
+WITH i AS (SELECT station, obs_date, {value} AS v,
+                  obs_date - CAST(row_number() OVER (PARTITION BY station ORDER BY obs_date) AS INTEGER) AS island
+           FROM ({days}) AS d)
+SELECT station, min(obs_date) AS spell_start, max(obs_date) AS spell_end, CAST(count(*) AS INTEGER) AS days, {agg}(v) AS {name}
+FROM i GROUP BY station, island HAVING count(*) >= {min_days}
+"""
+
+
+WARM_SPELLS_SQL = _spells_sql(
+    f"SELECT * FROM ({TYPED_TEMPERATURE_SQL}) AS t WHERE temperature_max >= 25", "temperature_max", "peak", "max", 3
+)
+COLD_SPELLS_SQL = _spells_sql(
+    f"SELECT * FROM ({DAILY_MEAN_TEMPERATURE_SQL}) AS d WHERE daily_mean < -10", "daily_mean", "lowest", "min", 5
+)
+LARGEST_PRESSURE_DROPS_SQL = f"""
+WITH p AS (SELECT station, obs_date, layout, pressure_morn FROM ({TYPED_PRESSURE_SQL}) AS t WHERE pressure_morn IS NOT NULL),
+     d AS (SELECT c.station, c.obs_date, c.layout, q.pressure_morn - c.pressure_morn AS "drop"
+           FROM p AS c JOIN p AS q ON q.station = c.station AND q.obs_date = c.obs_date - 1 AND q.layout = c.layout)
+SELECT station, obs_date, layout, "drop", CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY station ORDER BY "drop" DESC) AS rank FROM d) AS r WHERE rank <= 10
+"""
+DAILY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH d AS (SELECT station, obs_date, daily_mean,
+                  avg(daily_mean) OVER (PARTITION BY station, month(obs_date)) AS m,
+                  stddev_samp(daily_mean) OVER (PARTITION BY station, month(obs_date)) AS sd
+           FROM ({_DAILY}) AS x)
+SELECT station, obs_date, daily_mean, daily_mean - m AS anomaly,
+       CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (daily_mean - m) / sd END AS z_score
+FROM d
+"""
+ANNUAL_MEAN_TREND_SQL = f"""
+SELECT station, count(*) AS years, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       10 * regr_slope(annual_mean, year) AS slope_per_decade, regr_intercept(annual_mean, year) AS intercept
+FROM ({ANNUAL_TEMPERATURE_SUMMARY_SQL}) AS a WHERE days_with_mean >= 300
+GROUP BY station HAVING count(*) >= 10
+"""
+
 
 def _day_number(c: str = "obs_date") -> Column:
     return F.unix_date(F.col(c))

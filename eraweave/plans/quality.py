@@ -148,6 +148,38 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT file_path) >= 2
 """
 
 
+
+def _file_layouts_sql() -> str:
+    parts = []
+    for name in DATASETS:
+        parts.append(f"""
+SELECT f.file_path, '{name}' AS dataset, f.station, f.line_count, f.received_at,
+       CAST(count(l.layout) AS INTEGER) AS match_count,
+       CASE WHEN count(l.layout) = 1 THEN min(l.layout) END AS layout
+FROM (SELECT file_path, min(station) AS station, count(*) AS line_count, min(received_at) AS received_at
+      FROM {name}_lines GROUP BY 1) AS f
+LEFT JOIN layouts AS l
+  ON l.dataset = '{name}'
+ AND f.file_path LIKE replace(replace(replace(l.path_glob, '\\', '\\\\'), '_', '\\_'), '*', '%') ESCAPE '\\'
+GROUP BY 1, 2, 3, 4, 5""")
+    return " UNION ALL ".join(parts)
+
+
+FILE_LAYOUTS_SQL = _file_layouts_sql()
+ASSIGN_FILE_LAYOUTS_SQL = f"SELECT file_path, dataset, layout, match_count, line_count FROM ({FILE_LAYOUTS_SQL}) AS f"
+UNMATCHED_FILES_SQL = (
+    f"SELECT file_path, dataset, station, line_count, received_at FROM ({FILE_LAYOUTS_SQL}) AS f WHERE match_count = 0"
+)
+DECLARED_ROWS_CHECK_SQL = f"""
+WITH m AS (SELECT file_path, max(declared_rows) AS declared_rows FROM archive_files GROUP BY 1),
+     p AS (SELECT file_path, count(*) FILTER (WHERE obs_date IS NOT NULL) AS parsed_rows FROM ({ACCEPTED_BOTH_SQL}) AS a GROUP BY 1),
+     f AS (SELECT file_path FROM ({FILE_LAYOUTS_SQL}) AS x WHERE layout IS NOT NULL)
+SELECT m.file_path, m.declared_rows, coalesce(p.parsed_rows, 0) AS parsed_rows,
+       coalesce(p.parsed_rows, 0) - m.declared_rows AS difference, coalesce(p.parsed_rows, 0) - m.declared_rows = 0 AS matches
+FROM m JOIN f USING (file_path) LEFT JOIN p USING (file_path)
+"""
+
+
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Manifest against landed files: missing, unannounced, repeated or ok."""
     announced = read_manifest(spark, root).groupBy("file_path").agg(F.count(F.lit(1)).alias("announced"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eraweave.plans import climate, daily, loads, quality
+from eraweave.plans import catalog_jobs, climate, daily, loads, quality
 from tests.helpers import duck, sorted_records
 
 CASES = [
@@ -36,6 +36,15 @@ CASES = [
     ("rolling_30_day_mean_temperature", climate.rolling_30_day_mean_temperature, climate.ROLLING_30_DAY_MEAN_TEMPERATURE_SQL),
     ("internal_consistency_violations", climate.internal_consistency_violations, climate.INTERNAL_CONSISTENCY_VIOLATIONS_SQL),
     ("pressure_reduction_offsets", climate.pressure_reduction_offsets, climate.PRESSURE_REDUCTION_OFFSETS_SQL),
+    ("assign_file_layouts", quality.assign_file_layouts, quality.ASSIGN_FILE_LAYOUTS_SQL),
+    ("unmatched_files", catalog_jobs.unmatched_files_with_quarantine, quality.UNMATCHED_FILES_SQL),
+    ("declared_rows_check", quality.declared_rows_check, quality.DECLARED_ROWS_CHECK_SQL),
+    ("yearly_extreme_days", climate.yearly_extreme_days, climate.YEARLY_EXTREME_DAYS_SQL),
+    ("warm_spells", climate.warm_spells, climate.WARM_SPELLS_SQL),
+    ("cold_spells", climate.cold_spells, climate.COLD_SPELLS_SQL),
+    ("largest_pressure_drops", climate.largest_pressure_drops, climate.LARGEST_PRESSURE_DROPS_SQL),
+    ("daily_temperature_anomalies", climate.daily_temperature_anomalies, climate.DAILY_TEMPERATURE_ANOMALIES_SQL),
+    ("annual_mean_trend", climate.annual_mean_trend, climate.ANNUAL_MEAN_TREND_SQL),
 ]
 
 
