@@ -55,3 +55,23 @@ def test_query_equals_reference_sql(spark, sf01, name, job, sql):
     assert list(got.columns) == list(expected.columns), name
     keys = list(expected.columns)
     assert sorted_records(got, keys) == sorted_records(expected, keys)
+
+
+@pytest.mark.parametrize(
+    "name,job,sql",
+    [
+        ("pressure_temperature_daily", climate.pressure_temperature_daily, climate.PRESSURE_TEMPERATURE_DAILY_SQL),
+        ("annual_mean_trend", climate.annual_mean_trend, climate.ANNUAL_MEAN_TREND_SQL),
+    ],
+    ids=["pressure_temperature_daily_sf0.1", "annual_mean_trend_sf0.1"],
+)
+def test_sparse_queries_at_larger_scale(spark, name, job, sql):
+    # At sf0.01 these return no rows; the larger tables exercise them.
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    expected = duck(root).sql(sql).df()
+    got = job(spark, root).toPandas()
+    assert len(expected) > 0
+    keys = list(expected.columns)
+    assert sorted_records(got, keys) == sorted_records(expected, keys)
