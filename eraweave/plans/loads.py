@@ -30,7 +30,15 @@ from eraweave.operators.parse import (
     parse_records,
     short_line_error_from,
 )
-from eraweave.sources.catalog import count_table_rows, read_table, register_view, shared_dir, write_table
+from eraweave.sources.catalog import (
+    TableExistsError,
+    count_table_rows,
+    read_table,
+    register_view,
+    shared_dir,
+    table_exists,
+    write_table,
+)
 from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
 from eraweave.plans import reference_sql, series
 from eraweave.sources.tables import DATASETS, read_lines
@@ -133,9 +141,69 @@ def load_with_rejects(
 ) -> LoadResult:
     """Tolerant load: quarantine short lines, store the rest.
 
-    The rows are written in one pass that also counts the short lines; the
-    reject table is filled by a second pass only when short lines exist.
+    Unpartitioned, rows and short lines are written by one job into the
+    ``output=rows`` and ``output=rejects`` folders of ``location``, each then
+    registered as its own table: the archive is parsed once.  Partitioned,
+    the rows are written first and the reject table by a second pass, taken
+    only when short lines exist.
     """
+    if partition_by:
+        return _load_with_rejects_two_passes(
+            lines, ds, table, location, reject_table=reject_table, reject_location=reject_location, mode=mode,
+            partition_by=partition_by,
+        )
+    spark = lines.sparkSession
+    reject_table = reject_table or f"{table}_rejects"
+    if mode not in ("error", "overwrite"):
+        raise ValueError(f"unsupported mode {mode!r}")
+    for name in (table, reject_table):
+        if table_exists(spark, name):
+            if mode == "error":
+                raise TableExistsError(f"table {name} already exists")
+            spark.sql(f"DROP TABLE {name}")
+    recs = parse_records(lines, ds)
+    short = F.col("short")
+    cols = output_columns(ds)
+    shared = ("file_path", "line_no")
+    combined = recs.select(
+        F.when(short, F.lit("rejects")).otherwise(F.lit("rows")).alias("output"),
+        *[(F.col(c) if c in shared else F.when(~short, F.col(c))).alias(c) for c in cols],
+        *[F.when(short, F.col(c)).alias(c) for c in REJECT_COLUMNS if c not in shared],
+    )
+    seen = Observation(f"rows_{ds.name}_{uuid.uuid4().hex[:8]}")
+    watched = combined.observe(
+        seen, F.count(F.lit(1)).alias("matched"), F.count(F.when(F.col("output") == "rejects", F.lit(1))).alias("short")
+    )
+    root = location.rstrip("/")
+    watched.write.partitionBy("output").mode("errorifexists" if mode == "error" else "overwrite").parquet(root)
+    metrics = seen.get
+    if metrics["short"] == 0:
+        spark.createDataFrame([], combined.select(*REJECT_COLUMNS).schema).write.parquet(f"{root}/output=rejects")
+    _create_table(spark, table, f"{root}/output=rows", combined.select(*cols).schema)
+    _create_table(spark, reject_table, f"{root}/output=rejects", combined.select(*REJECT_COLUMNS).schema)
+    register_view(spark.table(table), f"{table}_view")
+    register_view(spark.table(reject_table), f"{reject_table}_view")
+    produced = metrics["matched"] - metrics["short"]
+    return LoadResult(ds.name, table, produced, _stored_count(spark, table), metrics["short"], reject_table)
+
+
+def _create_table(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Register Parquet files at ``path`` as a catalog table with exactly ``schema``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def _load_with_rejects_two_passes(
+    lines: DataFrame,
+    ds: Dataset,
+    table: str,
+    location: str,
+    *,
+    reject_table: str | None,
+    reject_location: str | None,
+    mode: str,
+    partition_by: list[str] | None,
+) -> LoadResult:
     spark = lines.sparkSession
     reject_table = reject_table or f"{table}_rejects"
     reject_location = reject_location or f"{location.rstrip('/')}_rejects"

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-PLANS = Path(__file__).resolve().parents[1] / "eraweave" / "plans"
-
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -20,15 +17,18 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def reference_rows(root: str, dataset: str) -> pd.DataFrame:
     """The tolerant load of one dataset computed by the reference SQL."""
-    sql = (PLANS / f"accepted_{dataset}_records.sql").read_text()
+    from eraweave.plans import loads
+
+    sql = loads.LOAD_PRESSURE_WITH_REJECTS_SQL if dataset == "pressure" else loads.LOAD_TEMPERATURE_WITH_REJECTS_SQL
     return duck(root).sql(sql).df()
 
 
 def reference_merged(root: str, dataset: str) -> pd.DataFrame:
     """Latest delivery per station day, by sorting all dated rows."""
-    rows = reference_rows(root, dataset)
-    lines = duck(root).sql(f"SELECT file_path, line_no, received_at FROM {dataset}_lines").df()
-    rows = rows.merge(lines.drop_duplicates(["file_path", "line_no"]), on=["file_path", "line_no"])
+    from eraweave.plans import loads
+
+    sql = loads.ACCEPTED_PRESSURE_SQL if dataset == "pressure" else loads.ACCEPTED_TEMPERATURE_SQL
+    rows = duck(root).sql(sql).df()
     rows = rows[rows["obs_date"].notna()]
     rows = rows.sort_values(["station", "obs_date", "received_at", "file_path", "line_no"])
     return rows.groupby(["station", "obs_date"], as_index=False).tail(1).reset_index(drop=True)
