@@ -69,3 +69,24 @@ def test_running_extremes_equal_batch_extremes(spark, sf001, scratch):
     ref = pd.DataFrame(rows, columns=["station", "highest_max", "highest_date", "lowest_min", "lowest_date"])
     keys = list(ref.columns)
     assert sorted_records(got, keys) == sorted_records(ref, keys)
+
+
+def test_late_files_are_reported(spark, scratch):
+    import datetime as dt
+
+    # A made-up archive whose line table is a folder that grows by files.
+    root = os.path.join(scratch, "late_archive")
+    schema = "file_path STRING, line_no BIGINT, line STRING, station STRING, received_at TIMESTAMP"
+    t_new = dt.datetime(2018, 3, 20, 12, 0)
+    t_old = dt.datetime(2018, 3, 1, 12, 0)
+    first = [("archive/station=s1/air_pressure_general/a_d1.txt", 1, "1900 1 1 1000.0 1000.0 1000.0", "s1", t_new)]
+    late = [("archive/station=s1/air_pressure_general/b_d2.txt", 1, "1900 1 2 1000.0 1000.0 1000.0", "s1", t_old)]
+    for name in ("pressure", "temperature"):
+        spark.createDataFrame(first if name == "pressure" else [], schema).write.parquet(os.path.join(root, f"{name}_lines.parquet"))
+    out = os.path.join(scratch, "late_report")
+    assert ingest.stream_late_file_report(spark, root, out=out, delay="2 days").count() == 0
+    spark.createDataFrame(late, schema).write.mode("append").parquet(os.path.join(root, "pressure_lines.parquet"))
+    report = ingest.stream_late_file_report(spark, root, out=out, delay="2 days").collect()
+    assert [(r.dataset, r.file_path, str(r.arrival_day), r.late_lines) for r in report] == [
+        ("pressure", "archive/station=s1/air_pressure_general/b_d2.txt", "2018-03-01", 1)
+    ]
