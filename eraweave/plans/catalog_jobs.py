@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eraweave.operators.layouts import Dataset
-from eraweave.operators.parse import output_columns, parse_records
+from eraweave.operators.parse import layout_name, output_columns, parse_records
 from eraweave.plans import series
 from eraweave.plans.loads import REJECT_COLUMNS, default_target, load_tolerant
 from eraweave.plans.quality import quarantine_unmatched_lines
@@ -103,11 +103,16 @@ def incremental_run(
     """Load the matched files that no committed run has loaded; returns files loaded."""
     run_id = run_id or uuid.uuid4().hex[:16]
     recs = parse_records(lines, ds)
-    landed = recs.select("file_path").distinct()
+    # Files are matched to layouts once per file, not once per line.
+    landed = (
+        lines.groupBy("file_path")
+        .agg(F.min("received_at").alias("_arrived"))
+        .where(layout_name(F.col("file_path"), ds.layouts).isNotNull())
+    )
     new_files = landed.join(store.loaded_files(), "file_path", "left_anti")
     if files_per_run is not None:
-        firsts = recs.groupBy("file_path").agg(F.min("received_at").alias("_arrived"))
-        new_files = new_files.join(firsts, "file_path").orderBy("_arrived", "file_path").limit(files_per_run).select("file_path")
+        new_files = new_files.orderBy("_arrived", "file_path").limit(files_per_run)
+    new_files = new_files.select("file_path")
     # The file list is stored first and read back, which also fixes the
     # batch: later steps see exactly the files recorded for this run.
     new_files.write.parquet(store.path("files", run_id))
