@@ -135,25 +135,20 @@ def load_with_rejects(
     location: str,
     *,
     reject_table: str | None = None,
-    reject_location: str | None = None,
     mode: str = "error",
     partition_by: list[str] | None = None,
 ) -> LoadResult:
     """Tolerant load: quarantine short lines, store the rest.
 
-    Unpartitioned, rows and short lines are written by one job into the
-    ``output=rows`` and ``output=rejects`` folders of ``location``, each then
-    registered as its own table: the archive is parsed once.  Partitioned,
-    the rows are written first and the reject table by a second pass, taken
-    only when short lines exist.
+    Rows and short lines are written by one job into the ``output=rows`` and
+    ``output=rejects`` folders of ``location``, each then registered as its own
+    table with its own columns, so the archive is parsed once.  With
+    ``partition_by`` the rows are laid out by those columns; the rejects, which
+    have no value for them, land in one default-partition folder.
     """
-    if partition_by:
-        return _load_with_rejects_two_passes(
-            lines, ds, table, location, reject_table=reject_table, reject_location=reject_location, mode=mode,
-            partition_by=partition_by,
-        )
     spark = lines.sparkSession
     reject_table = reject_table or f"{table}_rejects"
+    partition_by = list(partition_by or [])
     if mode not in ("error", "overwrite"):
         raise ValueError(f"unsupported mode {mode!r}")
     for name in (table, reject_table):
@@ -175,61 +170,28 @@ def load_with_rejects(
         seen, F.count(F.lit(1)).alias("matched"), F.count(F.when(F.col("output") == "rejects", F.lit(1))).alias("short")
     )
     root = location.rstrip("/")
-    watched.write.partitionBy("output").mode("errorifexists" if mode == "error" else "overwrite").parquet(root)
+    watched.write.partitionBy("output", *partition_by).mode("errorifexists" if mode == "error" else "overwrite").parquet(root)
     metrics = seen.get
+    reject_path = "/".join([f"{root}/output=rejects", *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]])
+    reject_schema = combined.select(*REJECT_COLUMNS).schema
     if metrics["short"] == 0:
-        spark.createDataFrame([], combined.select(*REJECT_COLUMNS).schema).write.parquet(f"{root}/output=rejects")
-    _create_table(spark, table, f"{root}/output=rows", combined.select(*cols).schema)
-    _create_table(spark, reject_table, f"{root}/output=rejects", combined.select(*REJECT_COLUMNS).schema)
+        spark.createDataFrame([], reject_schema).write.parquet(reject_path)
+    row_schema = combined.select(*[c for c in cols if c not in partition_by], *partition_by).schema
+    _create_table(spark, table, f"{root}/output=rows", row_schema, partition_by)
+    _create_table(spark, reject_table, reject_path, reject_schema)
     register_view(spark.table(table), f"{table}_view")
     register_view(spark.table(reject_table), f"{reject_table}_view")
     produced = metrics["matched"] - metrics["short"]
     return LoadResult(ds.name, table, produced, _stored_count(spark, table), metrics["short"], reject_table)
 
 
-def _create_table(spark: SparkSession, name: str, path: str, schema) -> None:
+def _create_table(spark: SparkSession, name: str, path: str, schema, partition_by: list[str] | None = None) -> None:
     """Register Parquet files at ``path`` as a catalog table with exactly ``schema``."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
-
-
-def _load_with_rejects_two_passes(
-    lines: DataFrame,
-    ds: Dataset,
-    table: str,
-    location: str,
-    *,
-    reject_table: str | None,
-    reject_location: str | None,
-    mode: str,
-    partition_by: list[str] | None,
-) -> LoadResult:
-    spark = lines.sparkSession
-    reject_table = reject_table or f"{table}_rejects"
-    reject_location = reject_location or f"{location.rstrip('/')}_rejects"
-    recs = parse_records(lines, ds)
-    seen = Observation(f"rows_{ds.name}_{uuid.uuid4().hex[:8]}")
-    watched = recs.observe(
-        seen,
-        F.count(F.lit(1)).alias("matched"),
-        F.count(F.when(F.col("short"), F.lit(1))).alias("short"),
-    )
-    write_table(
-        watched.where(~F.col("short")).select(*output_columns(ds)),
-        table,
-        location,
-        mode=mode,
-        partition_by=partition_by,
-    )
-    metrics = seen.get
-    rejects = recs.where(F.col("short")).select(*REJECT_COLUMNS)
-    if metrics["short"] == 0:
-        rejects = rejects.limit(0)
-    write_table(rejects, reject_table, reject_location, mode=mode)
-    register_view(spark.table(table), f"{table}_view")
-    register_view(spark.table(reject_table), f"{reject_table}_view")
-    produced = metrics["matched"] - metrics["short"]
-    return LoadResult(ds.name, table, produced, _stored_count(spark, table), metrics["short"], reject_table)
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def _target(spark, name, table, location):
