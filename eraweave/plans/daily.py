@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eraweave.operators.merge import latest_per_day, merge_into
@@ -89,7 +89,9 @@ def upsert_latest(
         table, location = default_target(spark, f"{name}_daily")
     ds = series.dataset(spark, root, name)
     recs = series.records(spark, root, name)
-    incoming = recs.where(~F.col("short"))
+    # Short lines are counted while merging; the reject pass runs only if any exist.
+    seen = Observation(f"upsert_{name}_{uuid.uuid4().hex[:8]}")
+    incoming = recs.observe(seen, F.count(F.when(F.col("short"), F.lit(1))).alias("short")).where(~F.col("short"))
     values = list(ds.reading_columns)
     if table_exists(spark, table):
         merged = merge_into(spark.table(table), incoming, values, keep=["layout"])
@@ -104,6 +106,8 @@ def upsert_latest(
         spark.catalog.createTable(table, path=version, source="parquet")
     reject_table = reject_table or f"{table}_rejects"
     rejects = recs.where(F.col("short")).select(*REJECT_COLUMNS)
+    if seen.get["short"] == 0:
+        rejects = rejects.limit(0)
     write_table(rejects, reject_table, f"{location.rstrip('/')}_rejects", mode="append")
     return read_table(spark, table, merged_columns(spark, root, name))
 
