@@ -421,3 +421,33 @@ def sample_records_for_review(spark: SparkSession, root: str, fraction: float =
     recs = accepted_both(spark, root)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("file_path"), F.col("line_no")), F.lit(buckets))
     return recs.where(draw < F.lit(int(round(fraction * buckets)))).select("layout", "file_path", "line_no", "line")
+
+
+def _missing_value_counts_sql() -> str:
+    from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
+    from eraweave.plans.loads import ACCEPTED_PRESSURE_SQL, ACCEPTED_TEMPERATURE_SQL
+
+    parts = []
+    for accepted, readings in ((ACCEPTED_PRESSURE_SQL, PRESSURE_READINGS), (ACCEPTED_TEMPERATURE_SQL, TEMPERATURE_READINGS)):
+        parts.append(
+            f"SELECT layout, column_name, tok FROM (UNPIVOT ({accepted}) ON {', '.join(readings)} INTO NAME column_name VALUE tok) AS u"
+        )
+    tokens = " UNION ALL ".join(parts)
+    return f"""
+WITH t AS ({tokens}),
+     d AS (SELECT layout, list_transform(string_split(declared_schema, ','), lambda x: split_part(x, ' ', 1)) AS fields FROM layouts),
+     c AS (SELECT t.layout, t.column_name, count(*) AS rows,
+                  count(*) FILTER (WHERE tok = 'NaN') AS nan_tokens,
+                  count(*) FILTER (WHERE tok IN ('-999', '-99.9', '9999.9')) AS sentinel_tokens,
+                  count(*) FILTER (WHERE tok <> 'NaN' AND tok NOT IN ('-999', '-99.9', '9999.9')
+                                   AND NOT regexp_full_match(tok, '[+-]?[0-9]+([.,][0-9]+)?')) AS other_non_numeric
+           FROM t JOIN d ON d.layout = t.layout AND list_contains(d.fields, t.column_name)
+           GROUP BY 1, 2)
+SELECT layout, column_name, rows, nan_tokens, sentinel_tokens, other_non_numeric,
+       rows - nan_tokens - sentinel_tokens - other_non_numeric AS numeric
+FROM c
+"""
+
+
+# Reference SQL (DuckDB) for missing_value_counts.
+MISSING_VALUE_COUNTS_SQL = _missing_value_counts_sql()

@@ -45,6 +45,7 @@ CASES = [
     ("largest_pressure_drops", climate.largest_pressure_drops, climate.LARGEST_PRESSURE_DROPS_SQL),
     ("daily_temperature_anomalies", climate.daily_temperature_anomalies, climate.DAILY_TEMPERATURE_ANOMALIES_SQL),
     ("annual_mean_trend", climate.annual_mean_trend, climate.ANNUAL_MEAN_TREND_SQL),
+    ("missing_value_counts", quality.missing_value_counts, quality.MISSING_VALUE_COUNTS_SQL),
 ]
 
 
