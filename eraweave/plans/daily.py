@@ -66,6 +66,34 @@ FROM ({TYPED_TEMPERATURE_SQL}) AS typed
 """
 
 
+
+def _revisions_sql(dataset: str, accepted: str, readings: tuple[str, ...]) -> str:
+    last = f"""
+SELECT station, layout, obs_date, file_path, received_at, [{", ".join(readings)}] AS vals
+FROM ({accepted}) AS a WHERE obs_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station, layout, obs_date, file_path ORDER BY line_no DESC) = 1
+"""
+    names = "[" + ", ".join(f"'{c}'" for c in readings) + "]"
+    return f"""
+WITH l AS ({last}),
+     p AS (SELECT *, lag(file_path) OVER w AS old_file, lag(vals) OVER w AS old_vals
+           FROM l WINDOW w AS (PARTITION BY station, layout, obs_date ORDER BY received_at, file_path)),
+     e AS (SELECT station, layout, obs_date, old_file, file_path AS new_file, old_vals, vals,
+                  unnest(range(1, {len(readings)} + 1)) AS i
+           FROM p WHERE old_file IS NOT NULL)
+SELECT '{dataset}' AS dataset, station, layout, obs_date, {names}[i] AS column_name,
+       old_vals[i] AS old_value, vals[i] AS new_value, old_file, new_file
+FROM e WHERE old_vals[i] IS DISTINCT FROM vals[i]
+"""
+
+
+# Reference SQL (DuckDB) for delivery_revisions.
+DELIVERY_REVISIONS_SQL = (
+    f"SELECT * FROM ({_revisions_sql('pressure', ACCEPTED_PRESSURE_SQL, PRESSURE_READINGS)}) AS p UNION ALL "
+    f"SELECT * FROM ({_revisions_sql('temperature', ACCEPTED_TEMPERATURE_SQL, TEMPERATURE_READINGS)}) AS t"
+)
+
+
 def merged_columns(spark: SparkSession, root: str, name: str) -> list[str]:
     ds = series.dataset(spark, root, name)
     return ["station", "obs_date", *ds.reading_columns, "file_path", "line_no"]

@@ -451,3 +451,11 @@ FROM c
 
 # Reference SQL (DuckDB) for missing_value_counts.
 MISSING_VALUE_COUNTS_SQL = _missing_value_counts_sql()
+
+# Reference SQL (DuckDB) for duplicate_dates_within_file.
+DUPLICATE_DATES_WITHIN_FILE_SQL = f"""
+SELECT file_path, obs_date, count(*) AS occurrences, list_sort(list(line_no)) AS line_numbers,
+       count(DISTINCT readings) > 1 AS conflicting
+FROM ({ACCEPTED_BOTH_SQL}) AS a WHERE obs_date IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

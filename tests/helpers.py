@@ -39,7 +39,11 @@ def to_pandas(df) -> pd.DataFrame:
 
 
 def _cell(value) -> str:
-    if value is None or (not isinstance(value, (list, tuple)) and pd.isna(value)):
+    if hasattr(value, "tolist") and not isinstance(value, (str, float, int)):
+        value = value.tolist()
+    if isinstance(value, (list, tuple)):
+        return "[" + ", ".join(_cell(v) for v in value) + "]"
+    if value is None or pd.isna(value):
         return "<null>"
     if isinstance(value, float):
         value = round(value, 9)

@@ -46,6 +46,8 @@ CASES = [
     ("daily_temperature_anomalies", climate.daily_temperature_anomalies, climate.DAILY_TEMPERATURE_ANOMALIES_SQL),
     ("annual_mean_trend", climate.annual_mean_trend, climate.ANNUAL_MEAN_TREND_SQL),
     ("missing_value_counts", quality.missing_value_counts, quality.MISSING_VALUE_COUNTS_SQL),
+    ("duplicate_dates_within_file", quality.duplicate_dates_within_file, quality.DUPLICATE_DATES_WITHIN_FILE_SQL),
+    ("delivery_revisions", daily.delivery_revisions, daily.DELIVERY_REVISIONS_SQL),
 ]
 
 
