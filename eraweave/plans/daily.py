@@ -93,6 +93,19 @@ DELIVERY_REVISIONS_SQL = (
     f"SELECT * FROM ({_revisions_sql('temperature', ACCEPTED_TEMPERATURE_SQL, TEMPERATURE_READINGS)}) AS t"
 )
 
+# Reference SQL (DuckDB) for latest_observation_per_station.
+LATEST_OBSERVATION_PER_STATION_SQL = f"""
+SELECT * FROM (
+    SELECT 'pressure' AS dataset, station, obs_date, [{", ".join(PRESSURE_READINGS)}] AS readings, received_at
+    FROM ({MERGED_PRESSURE_SQL}) AS m
+    QUALIFY row_number() OVER (PARTITION BY station ORDER BY obs_date DESC) = 1) AS p
+UNION ALL
+SELECT * FROM (
+    SELECT 'temperature' AS dataset, station, obs_date, [{", ".join(TEMPERATURE_READINGS)}] AS readings, received_at
+    FROM ({MERGED_TEMPERATURE_SQL}) AS m
+    QUALIFY row_number() OVER (PARTITION BY station ORDER BY obs_date DESC) = 1) AS t
+"""
+
 
 def merged_columns(spark: SparkSession, root: str, name: str) -> list[str]:
     ds = series.dataset(spark, root, name)

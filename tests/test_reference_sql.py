@@ -48,6 +48,7 @@ CASES = [
     ("missing_value_counts", quality.missing_value_counts, quality.MISSING_VALUE_COUNTS_SQL),
     ("duplicate_dates_within_file", quality.duplicate_dates_within_file, quality.DUPLICATE_DATES_WITHIN_FILE_SQL),
     ("delivery_revisions", daily.delivery_revisions, daily.DELIVERY_REVISIONS_SQL),
+    ("latest_observation_per_station", daily.latest_observation_per_station, daily.LATEST_OBSERVATION_PER_STATION_SQL),
 ]
 
 
