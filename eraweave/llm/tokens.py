@@ -3,8 +3,9 @@
 A byte-pair tokenizer never merges across the borders that its pre-tokenizer
 sets, and single blanks and line ends between words are always such borders.
 So a text's ids are those of its words put together, and words that were seen
-before come from a table.  The table belongs to the worker process, outlives
-its tasks, and is emptied when it is full.
+before come from a table.  The table belongs to the worker process and outlives
+its tasks.  When it is full, a new one begins, and words that still occur move
+over from the old one.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Words that a worker remembers at most.
-REMEMBERED = 1_000_000
+#: Words in each of a worker's two tables at most.
+REMEMBERED = 700_000
 #: Characters that are encoded in one go.
 BATCH_CHARS = 4_000_000
 
@@ -56,6 +57,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word; those after a blank are encoded as one text and told apart by their places in it."""
@@ -83,11 +85,13 @@ class Encoder:
         ids = list(map(self.known.get, words))
         unknown = [k for k, x in enumerate(ids) if x is None]
         if unknown:
-            new = self._encode(list({words[k] for k in unknown}))
+            missing = {words[k] for k in unknown}
+            new = {w: self.older[w] for w in missing & self.older.keys()} if self.older else {}
+            new |= self._encode([w for w in missing if w not in new])
             for k in unknown:
                 ids[k] = new[words[k]]
             if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             self.known.update(new)
         return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
