@@ -18,8 +18,8 @@ def _is_unsigned(token: Column) -> Column:
 
 
 def _as_int(token: Column) -> Column:
-    # Long digit strings overflow an int; try_cast turns them into NULL.
-    return F.when(F.length(token) <= 9, token.try_cast("int"))
+    # Zero padding may be of any length; a number that overflows an int is NULL.
+    return F.regexp_replace(token, "^0+(?=.)", "").try_cast("int")
 
 
 def valid_date(year: Column, month: Column, day: Column) -> Column:

@@ -19,9 +19,6 @@ FILLER_FIELD = "filler"
 # The one type a declaration may name, and the Spark type it stands for.
 KNOWN_TYPES = {"StringType": "STRING"}
 
-# Configuration tables larger than this are not layouts; refuse to collect them.
-MAX_LAYOUTS = 10_000
-
 
 class LayoutError(ValueError):
     """A layout declaration that cannot be used."""
@@ -142,10 +139,7 @@ def layout_from_row(row) -> Layout:
 
 def collect_layouts(layouts: DataFrame) -> list[Layout]:
     """Read the (small) layout configuration table onto the driver."""
-    rows = layouts.limit(MAX_LAYOUTS + 1).collect()
-    if len(rows) > MAX_LAYOUTS:
-        raise LayoutError(f"more than {MAX_LAYOUTS} layouts; this is not a configuration table")
-    return sorted((layout_from_row(r) for r in rows), key=lambda lay: lay.name)
+    return sorted((layout_from_row(r) for r in layouts.collect()), key=lambda lay: lay.name)
 
 
 def build_dataset(name: str, layouts: list[Layout]) -> Dataset:

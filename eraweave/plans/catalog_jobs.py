@@ -129,14 +129,13 @@ def incremental_run(
 
 
 def incremental_load_new_files(
-    spark: SparkSession, root: str, *, location: str | None = None, files_per_run: int | None = None, max_runs: int = 10_000
+    spark: SparkSession, root: str, *, location: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
     """Append newly arrived pressure files run after run; returns the stored rows."""
     location = location or f"{shared_dir(spark)}/eraweave/incremental/pressure_{uuid.uuid4().hex[:12]}"
     ds = series.dataset(spark, root, "pressure")
     store = IncrementalStore(spark, location)
     lines = read_lines(spark, root, "pressure")
-    for _ in range(max_runs):
-        if incremental_run(lines, ds, store, files_per_run=files_per_run) == 0:
-            break
+    while incremental_run(lines, ds, store, files_per_run=files_per_run):
+        pass
     return store.rows(ds)

@@ -123,8 +123,8 @@ def upsert_latest(
 ) -> DataFrame:
     """Merge the dataset's deliveries into its stored daily table.
 
-    Short lines are quarantined in ``reject_table`` (appended).  Returns the
-    stored table in the merged-series columns.
+    Short lines are quarantined in ``reject_table``, each once however often it
+    is merged.  Returns the stored table in the merged-series columns.
     """
     if table is None or location is None:
         table, location = default_target(spark, f"{name}_daily")
@@ -149,7 +149,9 @@ def upsert_latest(
     rejects = recs.where(F.col("short")).select(*REJECT_COLUMNS)
     if seen.get["short"] == 0:
         rejects = rejects.limit(0)
-    write_table(rejects, reject_table, f"{location.rstrip('/')}_rejects", mode="append")
+    if table_exists(spark, reject_table):
+        rejects = spark.table(reject_table).select(*REJECT_COLUMNS).union(rejects)
+    write_table(rejects.dropDuplicates(), reject_table, f"{location.rstrip('/')}_rejects", mode="overwrite")
     return read_table(spark, table, merged_columns(spark, root, name))
 
 

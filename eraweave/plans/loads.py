@@ -34,6 +34,7 @@ from eraweave.sources.catalog import (
     TableExistsError,
     count_table_rows,
     read_table,
+    register_table,
     register_view,
     shared_dir,
     table_exists,
@@ -152,10 +153,8 @@ def load_with_rejects(
     if mode not in ("error", "overwrite"):
         raise ValueError(f"unsupported mode {mode!r}")
     for name in (table, reject_table):
-        if table_exists(spark, name):
-            if mode == "error":
-                raise TableExistsError(f"table {name} already exists")
-            spark.sql(f"DROP TABLE {name}")
+        if mode == "error" and table_exists(spark, name):
+            raise TableExistsError(f"table {name} already exists")
     recs = parse_records(lines, ds)
     short = F.col("short")
     cols = output_columns(ds)
@@ -169,31 +168,23 @@ def load_with_rejects(
     watched = combined.observe(
         seen, F.count(F.lit(1)).alias("matched"), F.count(F.when(F.col("output") == "rejects", F.lit(1))).alias("short")
     )
-    root = location.rstrip("/")
-    watched.write.partitionBy("output", *partition_by).mode("errorifexists" if mode == "error" else "overwrite").parquet(root)
+    # Existing tables keep their rows until the new files are complete.
+    root = location.rstrip("/") if mode == "error" else f"{location.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
+    watched.write.partitionBy("output", *partition_by).parquet(root)
     metrics = seen.get
     reject_path = "/".join([f"{root}/output=rejects", *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]])
     reject_schema = combined.select(*REJECT_COLUMNS).schema
     if metrics["short"] == 0:
         spark.createDataFrame([], reject_schema).write.parquet(reject_path)
     row_schema = combined.select(*[c for c in cols if c not in partition_by], *partition_by).schema
-    _create_table(spark, table, f"{root}/output=rows", row_schema, partition_by)
-    _create_table(spark, reject_table, reject_path, reject_schema)
+    register_table(spark, table, f"{root}/output=rows", row_schema, partition_by)
+    register_table(spark, reject_table, reject_path, reject_schema)
     register_view(spark.table(table), f"{table}_view")
     register_view(spark.table(reject_table), f"{reject_table}_view")
     produced = metrics["matched"] - metrics["short"]
     return LoadResult(ds.name, table, produced, _stored_count(spark, table), metrics["short"], reject_table)
 
 
-def _create_table(spark: SparkSession, name: str, path: str, schema, partition_by: list[str] | None = None) -> None:
-    """Register Parquet files at ``path`` as a catalog table with exactly ``schema``."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
 def _target(spark, name, table, location):
     if table is None or location is None:
         fresh_table, fresh_location = default_target(spark, name)

@@ -2,8 +2,9 @@
 
 Tables are external Parquet tables at an explicit location, registered in
 the session catalog so SQL users can query them by name.  Writing goes
-through ``saveAsTable``, which works with the in-memory and the Hive catalog
-and commits atomically: a failed job leaves no table behind.
+first stores the files and then registers them, so a failed job leaves no
+table behind, and an overwritten table keeps its rows until the new ones are
+complete.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableExistsError(RuntimeError):
@@ -66,14 +68,22 @@ def write_table(
 ) -> None:
     """Store ``df`` as a Parquet catalog table at ``location``.
 
-    ``mode='error'`` refuses an existing table; ``mode='overwrite'`` replaces
-    its rows.  ``partition_by`` lays the files out by those columns.
+    ``mode='error'`` refuses an existing table; ``mode='overwrite'`` writes the
+    new rows to a folder of their own under ``location`` and then points the
+    table there.  ``partition_by`` lays the files out by those columns.
     """
     spark = df.sparkSession
     if mode not in ("error", "overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
     if mode == "error" and table_exists(spark, name):
         raise TableExistsError(f"table {name} already exists")
+    if mode == "overwrite":
+        version = f"{location.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
+        partition_by = partition_by or []
+        df.write.partitionBy(*partition_by).parquet(version)
+        columns = [c for c in df.columns if c not in partition_by]
+        register_table(spark, name, version, df.select(*columns, *partition_by).schema, partition_by)
+        return
     writer = df.write.format("parquet").option("path", location).mode(
         "errorifexists" if mode == "error" else mode
     )
@@ -82,6 +92,18 @@ def write_table(
     writer.saveAsTable(name)
 
 
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str] | None = None
+) -> None:
+    """Point the catalog table ``name`` at the Parquet files under ``path``, with exactly ``schema``."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
     """A stored table by name, optionally reselecting columns in a given order.
 

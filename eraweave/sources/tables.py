@@ -18,19 +18,20 @@ def read_archive_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: Session setting: into how many partitions line tables are dealt before they are parsed.
+SCAN_PARTITIONS = "eraweave.scan.partitions"
+
+
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """Deal a scan into as many partitions as the session setting ``eraweave.scan.partitions`` names.
 
-    A landed table stored as a few large Parquet row groups scans in a few
-    tasks, which would leave the per-line parsing on a few cores.  Such a scan
-    is hash-partitioned on ``keys`` (deterministic, so a retried task sees
-    the same rows); a scan that already has enough splits, as any large
-    archive does, is left as it is and costs no shuffle.
+    Set it where a table lies in a few large row groups, which would leave the
+    parsing on a few cores.  Without the setting the scan stays as it is and
+    costs no shuffle.  Rows are dealt by a hash of ``keys``, so a repeated task
+    sees the same rows.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def read_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:

@@ -13,6 +13,8 @@ files are spread over tasks by Spark's file splitting.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,12 @@ LINE_TABLE_COLUMNS = ("file_path", "line_no", "line", "station", "received_at")
 
 
 def _relative_path(uri: F.Column, root: str) -> F.Column:
-    quoted = "\\Q" + root.rstrip("/") + "\\E/(.*)$"
-    return F.regexp_extract(uri, quoted, 1)
+    """The path below ``root``; Spark names files by percent-encoded addresses, where a plus sign stands for itself."""
+    path = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/", root.rstrip("/")) + "/"
+    at = F.instr(path, folder)
+    outside = F.raise_error(F.concat(path, F.lit(f" does not lie under {root}")))
+    return F.when(at > 0, F.substr(path, at + len(folder))).otherwise(outside)
 
 
 def read_text_files(spark: SparkSession, root: str, glob: str) -> DataFrame:

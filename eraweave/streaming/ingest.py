@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eraweave.functions import reading_value, utc_day
@@ -91,87 +91,55 @@ def stream_ingest_temperature_lines(spark: SparkSession, root: str, **kw) -> Dat
 
 # ---------------------------------------------------------------- arrival counts
 
-ARRIVAL_SCHEMA = "dataset STRING, file_path STRING, received_at TIMESTAMP"
+ARRIVALS = "dataset STRING, arrival_day DATE, file_path STRING, lines BIGINT, newest TIMESTAMP, batch_id BIGINT"
 
 
-def _arrivals(spark: SparkSession, root: str, control: str) -> DataFrame:
-    """Both line streams plus the heartbeat stream, as (dataset, file_path, received_at)."""
-    frames = [
-        line_stream(spark, root, name).select(F.lit(name).alias("dataset"), "file_path", "received_at")
-        for name in ("pressure", "temperature")
-    ]
-    beats = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(control)
-    return frames[0].unionByName(frames[1]).unionByName(beats)
+def _count_batch(spark: SparkSession, out: str, delay: str):
+    """Store a batch's lines per dataset, day and file, and move the days that its watermark closes."""
 
+    def closed(newest) -> Column:
+        watermark = F.unix_seconds(F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {delay}"))
+        return F.coalesce(F.unix_date(F.col("arrival_day")) * 86400 + 86400 <= watermark, F.lit(False))
 
-def send_heartbeat(spark: SparkSession, control: str) -> None:
-    """Tell the stream that time has passed: a marker row stamped with the current time.
-
-    Archives arrive in bursts; a heartbeat advances the event-time watermark
-    in quiet periods so the last arrival days are closed and emitted.
-    """
-    beat = spark.range(1).select(
-        F.lit(None).cast("string").alias("dataset"), F.lit(None).cast("string").alias("file_path"), F.current_timestamp().alias("received_at")
-    )
-    beat.write.mode("append").parquet(control)
-
-
-def closed_file_days_stream(arrivals: DataFrame, delay: str) -> DataFrame:
-    """Lines per dataset, UTC arrival day and file, emitted once the day is closed.
-
-    The aggregation is windowed on event time, so each (day, file) row is
-    appended once, when the watermark passes the end of its day.
-    """
-    watermarked = arrivals.withWatermark("received_at", delay)
-    # Heartbeat rows (dataset NULL) are aggregated too: a filter here would be
-    # pushed into the scan and keep them from moving the watermark.
-    per_file = (
-        watermarked.groupBy("dataset", F.window("received_at", "1 day").alias("day"), "file_path")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    return per_file.select("dataset", utc_day(F.col("day.start")).alias("arrival_day"), "file_path", F.col("lines").cast("bigint"))
-
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("dataset", utc_day(F.col("received_at")).alias("arrival_day"), "file_path").agg(
+            F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("newest")
+        )
+        counts.write.mode("overwrite").parquet(f"{out}/arrivals/batch_id={batch_id}")
+        stored = spark.read.schema(ARRIVALS).parquet(f"{out}/arrivals").where(F.col("batch_id") <= batch_id)
+        here = F.col("batch_id") == batch_id
+        marks = stored.agg(F.max("newest").alias("now"), F.max(F.when(~here, F.col("newest"))).alias("before")).first()
+        # A late line of a closed day adds a further row, so no line is lost.
+        moved = stored.where(closed(marks.now) & (here | ~closed(marks.before)))
+        moved.drop("batch_id", "newest").write.mode("overwrite").parquet(f"{out}/closed_days/batch_id={batch_id}")
 
-def daily_counts(closed_file_days: DataFrame) -> DataFrame:
-    """Lines and distinct files per dataset and arrival day from the closed (day, file) rows."""
-    return closed_file_days.where(F.col("dataset").isNotNull()).groupBy("dataset", "arrival_day").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.countDistinct("file_path").alias("files")
-    )
+    return run
 
 
 def stream_daily_arrival_counts(
-    spark: SparkSession, root: str, *, out: str | None = None, delay: str = "30 days", close: bool = True
+    spark: SparkSession, root: str, *, out: str | None = None, delay: str = "30 days", max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Lines and files per arrival day and dataset from the line streams.
 
-    Closed (day, file) counts are appended to ``out/closed_days``; the day
-    totals are summed from that table.  With ``close`` a heartbeat is sent
-    after the landed lines are consumed, so every landed day is closed.
-    ``delay`` bounds how late a line may arrive and still be counted.
+    Every batch stores its counts per day and file, and the result sums them, so
+    each line counts whenever it arrives.  Once the newest arrival lies
+    ``delay`` behind a day's end, the day's rows are appended to
+    ``out/closed_days``; lines that come later still follow them there.
     """
     out = _job_dir(spark, "arrival_counts", out)
-    control = f"{out}/heartbeats"
-    spark.createDataFrame([], ARRIVAL_SCHEMA).write.mode("append").parquet(control)
-
-    def run() -> None:
-        closed = closed_file_days_stream(_arrivals(spark, root, control), delay)
-        _run(
-            closed.writeStream.format("parquet")
-            .option("path", f"{out}/closed_days")
-            .option("checkpointLocation", f"{out}/_checkpoints/closed_days")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    run()
-    if close:
-        # A batch evicts with the watermark of the batch before it, so the
-        # first beat raises the watermark and the second one closes the days.
-        for _ in range(2):
-            send_heartbeat(spark, control)
-            run()
-    return daily_counts(spark.read.parquet(f"{out}/closed_days"))
+    frames = [
+        line_stream(spark, root, name, max_files_per_trigger).select(F.lit(name).alias("dataset"), "file_path", "received_at")
+        for name in ("pressure", "temperature")
+    ]
+    _run(
+        frames[0].unionByName(frames[1]).writeStream.foreachBatch(_count_batch(spark, out, delay))
+        .option("checkpointLocation", f"{out}/_checkpoints/arrivals")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return spark.read.schema(ARRIVALS).parquet(f"{out}/arrivals").groupBy("dataset", "arrival_day").agg(
+        F.sum("lines").alias("lines"), F.countDistinct("file_path").alias("files")
+    )
 
 
 # ---------------------------------------------------------------- running extremes
