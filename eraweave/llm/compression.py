@@ -1,7 +1,7 @@
 """Toxic documents, recognised by how well dictionaries compress them.
 
-Two zstandard dictionaries are trained, one on what sets toxic texts apart and
-one on ordinary text.  Every text is cut into overlapping windows; a window
+Two zstandard dictionaries are learned, one of what sets toxic texts apart and
+one of ordinary text.  Every text is cut into overlapping windows; a window
 that the toxic dictionary compresses shorter than the ordinary one speaks for
 toxicity.  How many windows do so, and by how many bytes, gives a score whose
 thresholds are calibrated on labelled texts.
@@ -9,6 +9,8 @@ thresholds are calibrated on labelled texts.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,42 +25,38 @@ from eraweave.llm.labelled import fit_logistic, held_out, labelled_sample, sigmo
 #: Labelled texts of each label that the dictionaries and thresholds are learned from at most.
 SAMPLE_ROWS = 3000
 WINDOW, STEP = 24, 12
-DICTIONARY_BYTES = 4096
+DICTIONARY_BYTES, TOXIC_BYTES = 4096, 1024
 #: Advantages in bytes that are counted apart.
 MOST_SAVED = 12
 
-#: Length of the byte runs that are compared between toxic and ordinary texts.
-GRAM = 5
-#: A run marks toxic text if it is in such a share of toxic texts, and so many times as often as in ordinary ones.
-GRAM_SHARE, GRAM_RATIO = 0.01, 60
+#: Lengths in bytes of the word beginnings that are compared between toxic and ordinary texts.
+BEGINNINGS = range(4, 13)
+#: A beginning marks toxic text if such a share of toxic texts holds it, and so many times the share of ordinary ones.
+HELD_SHARE, HELD_RATIO = 0.01, 60
 
 
-def _grams(text: bytes) -> np.ndarray:
-    raw = np.frombuffer(text, np.uint8).astype(np.uint64)
-    n = max(0, len(raw) - GRAM + 1)
-    return sum((raw[k : k + n] << np.uint64(8 * k) for k in range(GRAM)), np.zeros(n, np.uint64))
+def _beginnings(text: bytes) -> set[bytes]:
+    return {word[:n] for word in set(text.split()) for n in BEGINNINGS if len(word) >= n}
 
 
-def _holders(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    found = [np.unique(_grams(t)) for t in texts]
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-
-
-def toxic_phrases(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Stretches of the toxic texts that consist of byte runs which ordinary texts hardly have."""
-    grams, held = _holders(toxic)
-    others, held_there = _holders(ordinary)
-    at = np.minimum(np.searchsorted(others, grams), max(0, len(others) - 1))
-    there = np.where(others[at] == grams, held_there[at], 0) if len(others) else np.zeros(len(grams))
-    ratio = held / len(toxic) / ((there + 1) / (len(ordinary) + 1))
-    marks = grams[(held >= max(3, GRAM_SHARE * len(toxic))) & (ratio >= min(GRAM_RATIO, len(ordinary) / 3))]
-    out = []
-    for text in toxic:
-        places = np.flatnonzero(np.isin(_grams(text), marks))
-        for run in np.split(places, np.flatnonzero(np.diff(places) > 3) + 1):
-            if len(run):
-                out.append(text[run[0] : run[-1] + GRAM])
-    return out
+def toxic_dictionary(toxic: list[bytes], ordinary: list[bytes], size: int = TOXIC_BYTES) -> bytes:
+    """The word beginnings that best set toxic texts apart, the most telling last, where matches cost least."""
+    held = Counter(b for text in toxic for b in _beginnings(text))
+    held = {b: n for b, n in held.items() if n >= max(3, HELD_SHARE * len(toxic))}
+    elsewhere = Counter(b for text in ordinary for b in _beginnings(text) if b in held)
+    ratio = {b: n / len(toxic) * (len(ordinary) + 1) / (elsewhere[b] + 1) for b, n in held.items()}
+    telling = [b for b in held if ratio[b] >= min(HELD_RATIO, len(ordinary) / 3)]
+    telling.sort(key=lambda b: (-held[b] * math.log(ratio[b]), -len(b), b))
+    chosen: list[bytes] = []
+    room = size
+    for beginning in telling:
+        if any(beginning in longer for longer in chosen):
+            continue
+        room -= len(beginning) + 1
+        if room < 0:
+            break
+        chosen.append(beginning)
+    return b" ".join([b"", *reversed(chosen), b""])
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -104,7 +102,7 @@ def _scorer(sample: pd.DataFrame):
     if not toxic or not ordinary:
         return None
     pieces = [t[k : k + 400] for t in ordinary for k in range(0, len(t), 4000)]
-    dictionaries = train_dictionary(toxic_phrases(toxic, ordinary)), train_dictionary(pieces)
+    dictionaries = toxic_dictionary(toxic, ordinary), train_dictionary(pieces)
     pair = [compressor(d) for d in dictionaries]
     x = np.array([window_savings(t, *pair) for t in sample["text"]])
     return dictionaries, fit_logistic(x, sample["label"].to_numpy())
