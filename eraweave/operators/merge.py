@@ -8,8 +8,8 @@ line number, because a later line in a file corrects an earlier one.
 The merge is a single grouped aggregation: ``max_by`` with the ordering key
 as a struct picks the winner, so the result does not depend on the order in
 which files are merged, and applying it again to its own
-output changes nothing.  A station day holds at most a few dozen versions,
-so no group grows with the archive.
+output changes nothing.  A station day that is delivered over and over
+costs no memory: its versions are reduced to one before the shuffle.
 """
 
 from __future__ import annotations

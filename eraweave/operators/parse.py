@@ -91,7 +91,11 @@ def parse_records(lines: DataFrame, dataset: Dataset, layouts: tuple[Layout, ...
     columns as verbatim tokens or the missing marker, and ``obs_date``.
     Short lines are kept and flagged; callers decide to fail or quarantine.
     """
-    layouts = dataset.layouts if layouts is None else layouts
+    if layouts is None:
+        layouts = dataset.layouts
+    else:
+        # Lines of other layouts go before their text is split.
+        lines = lines.where(layout_match_count(F.col("file_path"), layouts) > 0)
     ex = _parse_expressions(dataset, layouts, lines.sparkSession.sparkContext.applicationId)
     tokenised = lines.select("*", F.inline(F.array(ex["parsed"]))).where(F.col("layout").isNotNull())
     tokenised = tokenised.withColumn("_tokens", ex["tokens"])

@@ -21,6 +21,9 @@ from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS, da
 from eraweave.sources.tables import read_layouts, read_lines
 
 
+#: Session settings, one per dataset, that name the stored daily tables which reports shall read.
+STORED_DAILY = "eraweave.daily."
+
 _LAYOUT_CACHE: dict[tuple[str, str, str], Dataset] = {}
 
 
@@ -50,8 +53,13 @@ def merged(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One row per station day: the latest delivered record, verbatim tokens.
 
     Carries layout and received_at of the winning line besides the output
-    columns.
+    columns.  Where the session setting ``eraweave.daily.<name>`` names a stored
+    daily table (as the upserts write it), the series is read from there and no
+    archive line is parsed.
     """
+    stored = spark.conf.get(STORED_DAILY + name, None)
+    if stored:
+        return spark.table(stored)
     ds = dataset(spark, root, name)
     return latest_per_day(accepted(spark, root, name), list(ds.reading_columns), keep=["layout"])
 

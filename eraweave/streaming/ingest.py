@@ -224,7 +224,7 @@ def stream_late_file_report(spark: SparkSession, root: str, *, out: str | None =
         watermark = F.lit(max_seen).cast("timestamp") - delay_expr
         late = (
             batch.withColumn("watermark", watermark)
-            .where(F.col("watermark").isNotNull() & (F.date_add(day, 1).cast("timestamp") <= F.col("watermark")))
+            .where(F.col("watermark").isNotNull() & ((F.unix_date(day) + 1) * 86400 <= F.unix_seconds("watermark")))
             .groupBy("dataset", "file_path", day.alias("arrival_day"), "watermark")
             .agg(F.count(F.lit(1)).alias("late_lines"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eraweave.plans import catalog_jobs, climate, daily, loads, quality
+from eraweave.plans import catalog_jobs, climate, daily, loads, long_term, quality
 from tests.helpers import duck, sorted_records
 
 CASES = [
@@ -49,6 +49,9 @@ CASES = [
     ("duplicate_dates_within_file", quality.duplicate_dates_within_file, quality.DUPLICATE_DATES_WITHIN_FILE_SQL),
     ("delivery_revisions", daily.delivery_revisions, daily.DELIVERY_REVISIONS_SQL),
     ("latest_observation_per_station", daily.latest_observation_per_station, daily.LATEST_OBSERVATION_PER_STATION_SQL),
+    ("continuous_pressure_series", long_term.continuous_pressure_series, long_term.CONTINUOUS_PRESSURE_SERIES_SQL),
+    ("network_temperature_index", long_term.network_temperature_index, long_term.NETWORK_TEMPERATURE_INDEX_SQL),
+    ("daily_series_history", long_term.daily_series_history, long_term.DAILY_SERIES_HISTORY_SQL),
 ]
 
 
