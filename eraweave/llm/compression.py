@@ -105,7 +105,7 @@ def _scorer(sample: pd.DataFrame):
     dictionaries = toxic_dictionary(toxic, ordinary), train_dictionary(pieces)
     pair = [compressor(d) for d in dictionaries]
     x = np.array([window_savings(t, *pair) for t in sample["text"]])
-    return dictionaries, fit_logistic(x, sample["label"].to_numpy())
+    return dictionaries, fit_logistic(x, sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
 def _scores(model):
@@ -133,7 +133,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """Add ``score`` (0 to 1, higher: likelier toxic) to every row of ``docs``, from the whole text alone.
 
-    Learns from at most ``sample_rows`` texts of each label.  A NULL text counts
+    Learns from at most ``sample_rows`` texts of each label, weighted to the
+    labels' shares among all labelled rows.  A NULL text counts
     as empty and gets the score of a text without toxic windows; without labelled
     texts of both kinds every score is 0.  An existing
     column ``score`` is replaced; every other column passes through.

@@ -13,15 +13,25 @@ from pyspark.sql import functions as F
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int
 ) -> pd.DataFrame:
-    """At most ``rows`` labelled texts of each label 0 and 1, chosen by a hash of the id, as (text, label).
+    """At most ``rows`` labelled texts of each label 0 and 1, chosen by a hash of the id, as (text, label, weight).
 
-    Rows whose id, text or label is NULL are not learned from.
+    A text's weight is the number of labelled rows that it stands for, so that
+    weighted shares of the labels are those of all labelled rows.  Rows whose
+    id, text or label is NULL are not learned from.
     """
     key = F.col(id_col).cast("long")
     known = labels.select(key.alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
-    chosen = [known.where(F.col("label") == y).orderBy(F.xxhash64("id"), "id").limit(rows) for y in (0, 1)]
+    held = {r.label: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
+    chosen = [
+        known.where(F.col("label") == y)
+        .orderBy(F.xxhash64("id"), "id")
+        .limit(rows)
+        .withColumn("weight", F.lit(max(1.0, held.get(y, 0) / rows)))
+        for y in (0, 1)
+    ]
     texts = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    return texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas().sort_values(["id", "text"])[["text", "label"]]
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas()
+    return sample.sort_values(["id", "text"])[["text", "label", "weight"]]
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:
@@ -29,8 +39,14 @@ def held_out(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, *, intercept: bool = True) -> Callable[[np.ndarray], np.ndarray]:
-    """The linear part of a ridge-regularised logistic regression, fitted by Newton's method."""
+def fit_logistic(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, *, intercept: bool = True
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The linear part of a ridge-regularised logistic regression, fitted by Newton's method.
+
+    Only the proportions of the rows' weights count.
+    """
+    weight = np.ones(len(y)) if weight is None else weight / weight.mean()
     middle, spread = (x.mean(0) if intercept else np.zeros(x.shape[1])), x.std(0) + 1e-6
 
     def scaled(x: np.ndarray) -> np.ndarray:
@@ -41,8 +57,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, *, intercept: bool = True) -> Cal
     w = np.zeros(z.shape[1])
     for _ in range(30):
         p = sigmoid(z @ w)
-        slope = z.T @ (p - y) + w
-        w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.eye(len(w)), slope)
+        slope = z.T @ (weight * (p - y)) + w
+        w -= np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + np.eye(len(w)), slope)
     return lambda x: scaled(x) @ w
 
 

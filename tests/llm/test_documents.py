@@ -158,3 +158,15 @@ def test_classifiers_learn_from_labels_and_survive_odd_rows(spark, docs):
         odd = scores(docs, texts, texts).toPandas()
         assert len(odd) == docs.count() and odd.score.between(0, 1).all()
         assert scores(docs, texts, texts.limit(0)).agg(F.max("score")).first()[0] == 0
+
+
+@pytest.mark.parametrize(("scores", "column", "border"), [(toxicity_scores, "toxic", 0.7), (quality_scores, "quality", 0.3)])
+def test_a_bounded_sample_keeps_the_shares_of_the_labels(spark, scores, column, border):
+    # Made-up texts: an insult marks all of the few toxic texts and some clean ones, shouting all of the poor texts and some good ones.
+    rare = [k % 10 == 0 for k in range(1500)]
+    marked = [r or k % 10 == 1 for k, r in enumerate(rare)]
+    insult, shout = " you wretched blockhead" * 2, " !!! !!! !!!"
+    rows = [(k, invented(k, 30) + (insult + shout if m else ""), int(r), int(not r)) for k, (r, m) in enumerate(zip(rare, marked, strict=True))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    above = [scores(texts, texts, texts, sample_rows=n).where(F.col("score") >= border).count() for n in (3000, 100)]
+    assert abs(above[0] - above[1]) <= 60
