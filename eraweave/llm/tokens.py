@@ -5,7 +5,8 @@ sets, and single blanks and line ends between words are always such borders.
 So a text's ids are those of its words put together, and words that were seen
 before come from a table.  The table belongs to the worker process and outlives
 its tasks.  When it is full, a new one begins, and words that still occur move
-over from the old one.
+over from the old one.  Special tokens such as ``<|endoftext|>`` split a text
+before all else, so what stands between them is cut into words on its own.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def cut_words(text: str) -> list[str]:
     """
     if _BARE in text:
         return [_BARE + text]
-    if any(x in text for x in _UNPLAIN):
+    if text.endswith((" \n", "\n ")) or any(x in text for x in _UNPLAIN):
         return _LONE_BLANK.split(_BARE + text)
     return (_BARE + text.replace("\n", " \n " + _BARE)).split(" ")
 
@@ -55,10 +56,22 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = sorted(special, key=len, reverse=True)
+        self.borders = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _cut(self, text: str) -> list[str]:
+        """The text's words, with special tokens as words of their own."""
+        if not any(t in text for t in self.special):
+            return cut_words(text)
+        words = []
+        for k, stretch in enumerate(self.borders.split(text)):
+            if stretch:
+                words += [_BARE + stretch] if k % 2 else cut_words(stretch)
+        return words
+
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word; those after a blank are encoded as one text and told apart by their places in it."""
         out = {}
@@ -80,7 +93,7 @@ class Encoder:
     def _encode_some(self, texts: list[str | None]) -> list[bytes]:
         words, ends = [], [0]
         for text in texts:
-            words += cut_words(text) if text else []
+            words += self._cut(text) if text else []
             ends.append(len(words))
         ids = list(map(self.known.get, words))
         unknown = [k for k, x in enumerate(ids) if x is None]

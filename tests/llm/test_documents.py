@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eraweave.llm import minhash, mixing, packing, token_files, tokens
 from eraweave.llm.compression import toxicity_scores
@@ -76,7 +77,7 @@ def test_clusters_split_into_blocks_keep_their_links(docs, monkeypatch):
 
 
 def encoded(path: str, texts: list) -> list[np.ndarray]:
-    plain = tokens.Encoder(path).tokenizer
+    plain = Tokenizer.from_file(path)
     return [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts]
 
 
@@ -85,6 +86,7 @@ def test_remembered_words_give_the_tokenizers_ids(docs, name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     texts = [r.text for r in docs.collect()] + [" a", "a ", "a \n b", "\x01 x", "a\n\tb", "\u00a0a", "'s x's", "\n"]
+    texts += ["a<|endoftext|>b", "x <|endoftext|> y", "a\n <|endoftext|>\n b", "a \n<|startoftext|><|endoftext|>", "a b \n", "a b\n "]
     expected = [x[:-1].tobytes() for x in encoded(path, texts)]
     encoder = tokens.Encoder(path)
     assert encoder.encode(texts) == expected
