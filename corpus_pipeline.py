@@ -17,7 +17,7 @@ from eraweave.llm.compression import toxicity_scores
 from eraweave.llm.minhash import near_duplicates
 from eraweave.llm.mixing import MOST_READINGS, mix_sources
 from eraweave.llm.packing import pack_documents
-from eraweave.llm.preference import BORDER, quality_scores
+from eraweave.llm.preference import BORDER, learn_quality, with_quality
 from eraweave.sources.catalog import shared_dir
 
 #: Documents from this toxicity on go.
@@ -31,9 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of good quality."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    return quality_scores(docs, docs, labels).where(F.col("score") >= BORDER).select(*docs.columns)
+    """Documents of good quality; all of them where the labels do not show good and poor ones to learn from."""
+    model = learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    if model is None:
+        return docs
+    return with_quality(docs, model).where(F.col("score") >= BORDER).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eraweave.llm import minhash, mixing, packing, token_files, tokens
 from eraweave.llm.compression import toxicity_scores
 from eraweave.llm.preference import quality_scores
@@ -172,3 +173,10 @@ def test_a_bounded_sample_keeps_the_shares_of_the_labels(spark, scores, column,
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
     above = [scores(texts, texts, texts, sample_rows=n).where(F.col("score") >= border).count() for n in (3000, 100)]
     assert abs(above[0] - above[1]) <= 60
+
+
+@pytest.mark.parametrize("kept", ["quality = 1", "quality = 0", "false"])
+def test_no_document_counts_as_poor_without_labels_of_both_kinds(spark, docs, scratch, kept):
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").where(kept)
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_poor(spark, docs, scratch).count() == docs.count()
