@@ -112,6 +112,8 @@ def _turns(steps: np.ndarray, shown: np.ndarray):
 def recover_turns(lines: DataFrame, labelled: DataFrame) -> DataFrame:
     """The turns of all transcripts: ``transcript``, ``turn`` (from 0), ``role``, ``text`` without its marker, ``rendered``.
 
+    Only one marker is taken off a turn, and only one that names its role; what
+    looks like a marker after it belongs to the message.
     ``lines`` holds ``transcript``, ``line_no`` and ``line``; ``labelled`` as in
     ``learn_roles``.  A NULL line is an empty one; lines without a transcript
     or number form the transcript NULL or come first.  Repeated lines are kept.
@@ -131,9 +133,10 @@ def recover_turns(lines: DataFrame, labelled: DataFrame) -> DataFrame:
         .mapInArrow(_turns(steps, shown), "transcript long, first_line long, role string, text string")
     )
     text = F.col("text")
-    for _, words in MARKER_WORDS:
-        text = F.regexp_replace(text, _BARE_MARKER.format(words).replace(r"\s*$", r"\s*(?:\n|$)"), "")
-        text = F.regexp_replace(text, _MARKER.format(words), "")
+    for role, words in MARKER_WORDS:
+        alone = _BARE_MARKER.format(words).replace(r"\s*$", r"\s*(?:\n|$)")
+        marker = F.when(F.col("text").rlike(alone), alone).otherwise(_MARKER.format(words))
+        text = F.when(F.col("role") == role, F.regexp_replace("text", marker, F.lit(""))).otherwise(text)
     order = Window.partitionBy("transcript").orderBy("first_line")
     return turns.select(
         "transcript",

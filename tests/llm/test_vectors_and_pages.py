@@ -94,3 +94,14 @@ def test_transcripts_get_their_roles_and_turns(spark):
     assert got[0].rendered == "<|user|>\nHow does it work?\n<|end|>"
     odd = spark.createDataFrame([(None, None, None), (1, 0, None), (1, 0, None)], "transcript long, line_no long, line string")
     assert transcripts.recover_turns(odd, lines).count() >= 2
+
+
+def test_a_turn_loses_only_the_marker_of_its_own_role(spark):
+    # Made-up chats whose messages begin with words that also serve as markers.
+    schema = "transcript long, line_no long, line string, role string, opens boolean"
+    said = [("User: Is it so?", "user", True), ("### AI", "assistant", True), ("Answer: yes", "assistant", False)]
+    known = [(chat, n, *line) for chat in range(40) for n, line in enumerate(said)]
+    chats = [(90, 0, "User: Answer: yes or no?"), (90, 1, "### AI"), (90, 2, "Answer: 42")]
+    lines = spark.createDataFrame(chats, "transcript long, line_no long, line string")
+    got = transcripts.recover_turns(lines, spark.createDataFrame(known, schema)).orderBy("transcript", "turn").collect()
+    assert [(r.role, r.text) for r in got] == [("user", "Answer: yes or no?"), ("assistant", "Answer: 42")]
