@@ -4,7 +4,8 @@ Each tree halves the vectors again and again along random directions.  A
 vector close to a border goes to both sides, and many trees are grown, so two
 vectors within the threshold share a leaf of some tree almost surely.  Leaves
 are compared in full, in blocks of bounded size.  Borders come from a bounded
-sample; every vector is placed and compared.
+sample; every vector is placed and compared.  Vectors of each length have a
+forest of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,24 +65,28 @@ class Tree:
         return row, node
 
 
-def _plant(trees: list[Tree]):
-    """Each vector once for every leaf it is in, with all its leaves alongside."""
+def _plant(forests: dict[int, list[Tree]]):
+    """Each vector once for every leaf it is in, with all its leaves alongside; ``forests`` has the trees for each length."""
+
+    def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        lengths = pc.list_value_length(batch.column("vector"))
+        for width in lengths.unique().to_pylist():
+            yield width, batch.filter(pc.equal(lengths, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            for width, part in (p for at in range(0, len(batch), 2000) for p in by_length(batch.slice(at, 2000))):
                 x = directions(matrix(part.column("vector")))
-                found = [(r, (t << 48) + leaf) for t, tree in enumerate(trees) for r, leaf in [tree.leaves(x)]]
+                found = [(r, (t << 48) + leaf) for t, tree in enumerate(forests[width]) for r, leaf in [tree.leaves(x)]]
                 row, leaf = (np.concatenate(c) for c in zip(*found, strict=True))
                 order = np.lexsort((leaf, row))
                 row, leaf = row[order], leaf[order]
                 own = np.split(leaf, np.searchsorted(row, np.arange(1, len(x))))
                 all_leaves = pa.array([o.tobytes() for o in own], pa.binary())
                 rows = pa.array(row)
-                out = [pa.array(leaf), part.column("node").take(rows), part.column("copies").take(rows)]
+                out = [pa.array(np.full(len(row), width, np.int32)), pa.array(leaf), part.column("node").take(rows), part.column("copies").take(rows)]
                 out += [pa.array([v.tobytes() for v in x], pa.binary()).take(rows), all_leaves.take(rows)]
-                yield pa.RecordBatch.from_arrays(out, ["leaf", "node", "copies", "direction", "leaves"])
+                yield pa.RecordBatch.from_arrays(out, ["width", "leaf", "node", "copies", "direction", "leaves"])
 
     return run
 
@@ -130,7 +136,7 @@ def near_duplicate_vectors(
     and ``kept`` (whether the row is that smallest one).
 
     Vectors that are NULL, zero, or hold NULL or non-finite components stay
-    alone; so do vectors of another length than most.  Equal vectors are compared
+    alone.  Only vectors of equal length are compared.  Equal vectors are compared
     once and counted each.  Rows without an id are kept and count as copies only.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -142,23 +148,28 @@ def near_duplicate_vectors(
         .where("node is not null"),
         "vectors",
     )
-    widths = distinct.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
+    width = F.size("vector")
+    held = {r.width: r["count"] for r in distinct.groupBy(width.alias("width")).count().collect()}
+    if not held:
         return _answer(rows.withColumns({"copies": F.lit(1), "node": F.col("id")}), None, id_col)
-    same = distinct.where(F.size("vector") == widths.width)
-    sample = np.array([r.vector for r in same.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).collect()])
-    depth = max(0, math.ceil(math.log2(widths["count"] / LEAF)))
-    grown = [Tree(directions(sample), depth, seed) for seed in range(trees)]
-    planted = same.mapInArrow(_plant(grown), "leaf long, node long, copies long, direction binary, leaves binary")
+    forests = {}
+    for length, count in held.items():
+        same = distinct.where(width == length).orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS)
+        sample = directions(np.array([r.vector for r in same.collect()]))
+        depth = max(0, math.ceil(math.log2(count / LEAF)))
+        forests[length] = [Tree(sample, depth, seed) for seed in range(trees)]
+    planted = distinct.mapInArrow(
+        _plant(forests), "width int, leaf long, node long, copies long, direction binary, leaves binary"
+    )
     planted = materialize(planted, "leaves")
-    blocks = planted.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = planted.groupBy("width", "leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")
     found = materialize(
-        planted.join(blocks, "leaf")
+        planted.join(blocks, ["width", "leaf"])
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
-        .groupBy("leaf", "x", "y")
+        .groupBy("width", "leaf", "x", "y")
         .applyInArrow(_compare(least), "a long, b long, partners long"),
         "links",
     )

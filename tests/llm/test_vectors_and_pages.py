@@ -105,3 +105,13 @@ def test_a_turn_loses_only_the_marker_of_its_own_role(spark):
     lines = spark.createDataFrame(chats, "transcript long, line_no long, line string")
     got = transcripts.recover_turns(lines, spark.createDataFrame(known, schema)).orderBy("transcript", "turn").collect()
     assert [(r.role, r.text) for r in got] == [("user", "Answer: yes or no?"), ("assistant", "Answer: 42")]
+
+
+def test_near_copies_are_found_among_vectors_of_each_length(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for width in (8, 8, 16, 3):
+        x = draw.normal(size=width)
+        rows += [(len(rows) + k, (x + 0.01 * k).tolist()) for k in range(2)]
+    got = vector_forest.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(k, 1, k - k % 2) for k in range(8)]
