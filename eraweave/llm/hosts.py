@@ -20,6 +20,12 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
+#: Suffixes of two labels below which sites are registered; all others count as one label.
+LONG_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "edu.au", "net.au", "org.au", "co.nz", "org.nz", "co.za", "co.in",
+    "co.jp", "ac.jp", "ne.jp", "or.jp", "co.kr", "or.kr", "com.cn", "com.hk", "com.tw", "com.sg", "com.br", "com.ar",
+    "com.mx", "com.tr", "com.ua", "co.il", "co.id",
+)
 #: A host is blocked when its share of bad pages exceeds this with a probability of about 95 %.
 MAX_BAD_SHARE = 0.5
 _BOUND = 1.645
@@ -67,12 +73,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     Rows with a NULL host or outcome say nothing.
     """
+    last_two = F.substring_index("host", ".", -2)
+    long = last_two.isin(*LONG_SUFFIXES)
     hosts = (
         outcomes.where("host is not null and bad is not null")
         .groupBy("host")
         .agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("double")).alias("bad"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("domain", F.when(long, F.substring_index("host", ".", -3)).otherwise(last_two))
+        .withColumn("suffix", F.when(long, last_two).otherwise(F.substring_index("host", ".", -1)))
     )
     everything = hosts.agg((F.sum("bad") / F.sum("pages")).alias("share")).first().share or 0.0
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]

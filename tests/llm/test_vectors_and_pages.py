@@ -115,3 +115,13 @@ def test_near_copies_are_found_among_vectors_of_each_length(spark):
         rows += [(len(rows) + k, (x + 0.01 * k).tolist()) for k in range(2)]
     got = vector_forest.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(k, 1, k - k % 2) for k in range(8)]
+
+
+def test_sites_below_a_suffix_of_two_labels_are_judged_apart(spark):
+    pages = [("www.bad", 90, 1), ("shop.bad", 40, 1), ("www.good", 60, 0), ("new.good", 1, 0), ("small", 2, 1)]
+    shares = []
+    for suffix in ("co.uk", "org"):
+        seen = [(f"{name}.{suffix}", bad) for name, count, bad in pages for _ in range(count)] + [("other.net", 0)] * 20
+        found = hosts.host_reputation(spark.createDataFrame(seen, "host string, bad int")).collect()
+        shares.append({r.host.removesuffix(f".{suffix}"): r.share for r in found})
+    assert shares[0] == pytest.approx(shares[1])
