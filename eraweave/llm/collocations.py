@@ -195,7 +195,7 @@ def collocations(
     ranges = 1 + size // RANGE_BYTES
     shards = materialize(
         texts.mapInArrow(_count(longest, ranges), _SHARDS_SQL)
-        .repartition(ranges, "lang", "range")
+        .repartition(4 * ranges, "lang", "range")
         .sortWithinPartitions("lang", "range")
         .mapInArrow(_unite(least), _SHARDS_SQL),
         "phrase_counts",
