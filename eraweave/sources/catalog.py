@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``, or none where there is no such folder yet."""
+    if path is not None:
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return spark.createDataFrame([], schema)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under ``name``, replacing any view of that name."""
     df.createOrReplaceTempView(name)
