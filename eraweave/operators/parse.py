@@ -158,6 +158,27 @@ def _parse_expressions(dataset: Dataset, layouts: tuple[Layout, ...], applicatio
     }
 
 
+def with_surplus_records(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add ``surplus``: the record that the tokens after a line's own record make up, NULL where they make none.
+
+    ``records`` come from :func:`parse_records`, with their ``line``.  The surplus must
+    number exactly one further record of the layout; its filler may be missing.
+    """
+    ex = _parse_expressions(dataset, dataset.layouts, records.sparkSession.sparkContext.applicationId)
+    surplus = F.col("token_count") - F.col("field_count")
+    tokens = F.slice(split_whitespace(strip_bom(F.col("line"))), -surplus, surplus)
+    fillers = [lay.name for lay in dataset.layouts if lay.filler is not None]
+    bare = F.col("layout").isin(*fillers) & (surplus == F.col("field_count") - 1)
+    whole = F.when(surplus == F.col("field_count"), tokens).when(bare, F.concat(F.array(F.lit("")), tokens))
+    # The line's own columns give way to a struct, as both records use the same names.
+    own = [c for c in records.columns if c not in dataset.columns]
+    held = records.select(*own, F.struct(*dataset.columns).alias("_own"), whole.alias("_tokens"))
+    further = F.struct(*[expr.alias(name) for name, expr in ex["columns"].items()])
+    return held.select(
+        *own, *[F.col(f"_own.{c}").alias(c) for c in dataset.columns], F.when(F.col("_tokens").isNotNull(), further).alias("surplus")
+    )
+
+
 def short_line_message() -> Column:
     """Error text naming layout, file and line of a short line."""
     return F.concat(
