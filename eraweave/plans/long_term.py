@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eraweave.operators.as_of import join_as_of
 from eraweave.operators.typed import PRESSURE_READINGS, SLOTS, TEMPERATURE_READINGS
 from eraweave.plans import series
 from eraweave.plans.daily import DAILY_MEAN_TEMPERATURE_SQL, TYPED_PRESSURE_SQL
@@ -105,6 +106,21 @@ def daily_series_history(spark: SparkSession, root: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def archive_values_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature readings that the archive held for a station day when each of its pressure readings arrived.
+
+    ``status`` is ``held`` where there were any, ``later`` where the first came only
+    after that time, and ``never`` where none ever came.
+    """
+    history = daily_series_history(spark, root)
+    requests = history.where("dataset = 'pressure'").select("station", "obs_date", F.col("valid_from").alias("asked_at"))
+    versions = history.where("dataset = 'temperature'").select("station", "obs_date", "valid_from", "readings", "file_path")
+    status = F.when(F.col("found").isNotNull(), "held").when(F.col("versions") > 0, "later").otherwise("never")
+    return join_as_of(requests, versions, ["station", "obs_date"], "asked_at", "valid_from").select(
+        "station", "obs_date", "asked_at", "found.readings", "found.valid_from", "found.file_path", status.alias("status")
+    )
+
+
 def _hpa_sql(slot: str) -> str:
     return f"""CASE WHEN layout IN ('pressure_1756', 'pressure_1859')
         THEN 1.333224 * coalesce(pressure_reduced_{slot}, pressure_{slot} * (1 - 0.000163 * temp_{slot}))
@@ -144,3 +160,15 @@ DAILY_SERIES_HISTORY_SQL = (
     f"SELECT * FROM ({_history_sql('pressure', ACCEPTED_PRESSURE_SQL, PRESSURE_READINGS)}) AS p UNION ALL "
     f"SELECT * FROM ({_history_sql('temperature', ACCEPTED_TEMPERATURE_SQL, TEMPERATURE_READINGS)}) AS t"
 )
+ARCHIVE_VALUES_AS_OF_SQL = f"""
+WITH h AS ({DAILY_SERIES_HISTORY_SQL}),
+     t AS (SELECT * FROM h WHERE dataset = 'temperature'),
+     first AS (SELECT station, obs_date, min(valid_from) AS first FROM t GROUP BY 1, 2)
+SELECT p.station, p.obs_date, p.valid_from AS asked_at, t.readings, t.valid_from, t.file_path,
+       CASE WHEN t.valid_from IS NOT NULL THEN 'held' WHEN first IS NOT NULL THEN 'later' ELSE 'never' END AS status
+FROM h AS p
+LEFT JOIN t ON t.station = p.station AND t.obs_date = p.obs_date AND t.valid_from <= p.valid_from
+           AND (t.valid_to IS NULL OR t.valid_to > p.valid_from)
+LEFT JOIN first ON first.station = p.station AND first.obs_date = p.obs_date
+WHERE p.dataset = 'pressure'
+"""
