@@ -1,10 +1,10 @@
-"""Toxic documents, recognised by how well dictionaries compress them.
+"""Toxic documents, recognised by how well dictionaries compress their words.
 
-Two zstandard dictionaries are learned, one of what sets toxic texts apart and
-one of ordinary text.  Every text is cut into overlapping windows; a window
-that the toxic dictionary compresses shorter than the ordinary one speaks for
-toxicity.  How many windows do so, and by how many bytes, gives a score whose
-thresholds are calibrated on labelled texts.
+Zstandard trains two dictionaries, one on the words that set toxic texts apart and
+one on ordinary text.  Every word of a text is a window that both compress; one
+that the toxic dictionary makes shorter speaks for toxicity.  How many words do so,
+and by how many bytes, gives a score whose thresholds are calibrated on labelled
+texts.  Words are taken alone because ordinary neighbours blur their few bytes.
 """
 
 from __future__ import annotations
@@ -24,96 +24,104 @@ from eraweave.llm.labelled import fit_logistic, held_out, labelled_sample, sigmo
 
 #: Labelled texts of each label that the dictionaries and thresholds are learned from at most.
 SAMPLE_ROWS = 3000
-WINDOW, STEP = 24, 12
-DICTIONARY_BYTES, TOXIC_BYTES = 4096, 1024
+DICTIONARY_BYTES, TOXIC_BYTES = 4096, 2048
+#: A word fills its window so many times; a window as short as one word would be stored uncompressed.
+TIMES = 6
 #: Advantages in bytes that are counted apart.
-MOST_SAVED = 12
+MOST_SAVED = 8
+#: Words whose advantage a task remembers.
+REMEMBERED = 500_000
 
 #: Lengths in bytes of the word beginnings that are compared between toxic and ordinary texts.
-BEGINNINGS = range(4, 13)
+BEGINNINGS = range(3, 12)
 #: A beginning marks toxic text if such a share of toxic texts holds it, and so many times the share of ordinary ones.
-HELD_SHARE, HELD_RATIO = 0.01, 60
+HELD_SHARE, HELD_RATIO = 0.01, 40
 
 
-def _beginnings(text: bytes) -> set[bytes]:
-    return {word[:n] for word in set(text.split()) for n in BEGINNINGS if len(word) >= n}
+def _beginnings(words: list[bytes]) -> set[bytes]:
+    return {word[:n] for word in set(words) for n in BEGINNINGS if len(word) >= n}
 
 
-def toxic_dictionary(toxic: list[bytes], ordinary: list[bytes], size: int = TOXIC_BYTES) -> bytes:
-    """The word beginnings that best set toxic texts apart, the most telling last, where matches cost least."""
-    held = Counter(b for text in toxic for b in _beginnings(text))
+def telling_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+    """Of each toxic text the words that begin in a way which ordinary texts hardly know."""
+    held = Counter(b for words in toxic for b in _beginnings(words))
     held = {b: n for b, n in held.items() if n >= max(3, HELD_SHARE * len(toxic))}
-    elsewhere = Counter(b for text in ordinary for b in _beginnings(text) if b in held)
-    ratio = {b: n / len(toxic) * (len(ordinary) + 1) / (elsewhere[b] + 1) for b, n in held.items()}
-    telling = [b for b in held if ratio[b] >= min(HELD_RATIO, len(ordinary) / 3)]
-    telling.sort(key=lambda b: (-held[b] * math.log(ratio[b]), -len(b), b))
-    chosen: list[bytes] = []
-    room = size
-    for beginning in telling:
-        if any(beginning in longer for longer in chosen):
-            continue
-        room -= len(beginning) + 1
-        if room < 0:
-            break
-        chosen.append(beginning)
-    return b" ".join([b"", *reversed(chosen), b""])
-
-
-def train_dictionary(samples: list[bytes]) -> bytes:
+    elsewhere = Counter(b for words in ordinary for b in _beginnings(words) if b in held)
+    least = min(HELD_RATIO, len(ordinary) / 3)
+    telling = {b for b, n in held.items() if n / len(toxic) * (len(ordinary) + 1) / (elsewhere[b] + 1) >= least}
+    chosen = ([w for w in words if any(w[:n] in telling for n in BEGINNINGS)] for words in toxic)
+    return [b" ".join([b"", *words, b""]) for words in chosen if words]
+
+
+def train_dictionary(samples: list[bytes], size: int) -> bytes:
     """A zstandard dictionary; where samples are too few to train one, the samples themselves."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
-        return b" ".join(samples)[-DICTIONARY_BYTES:]
+        return b" ".join(samples)[-size:]
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that sets short windows against the dictionary's contents, without headers of its own."""
+    """A compressor that takes every match with the dictionary's contents and writes no headers of its own."""
     how = zstandard.ZstdCompressionParameters(
-        compression_level=3, window_log=13, hash_log=12, chain_log=12, search_log=5, min_match=3, target_length=64,
-        strategy=zstandard.STRATEGY_BTOPT, write_content_size=0, write_checksum=0, write_dict_id=0,
+        compression_level=3, window_log=13, hash_log=13, chain_log=13, search_log=6, min_match=4, target_length=64,
+        strategy=zstandard.STRATEGY_LAZY2, write_content_size=0, write_checksum=0, write_dict_id=0,
     )
     known = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=known, compression_params=how)
 
 
-def window_savings(text: str | None, toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor) -> list[float]:
-    """How many windows the toxic dictionary compresses by 1, 2, ... bytes better, as logarithms, and the window count."""
-    raw = (text or "").lower().encode("utf-8", "replace")
-    saved = [0] * (MOST_SAVED + 1)
-    count = 0
-    for at in range(0, max(1, len(raw) - WINDOW + STEP), STEP):
-        window = raw[at : at + WINDOW]
-        count += 1
-        short = len(toxic.compress(window))
-        if short < len(window) + 8:
-            better = len(ordinary.compress(window)) - short
-            if better > 0:
-                saved[min(better, MOST_SAVED)] += 1
-    at_least = np.cumsum(saved[::-1])[::-1][1:]
-    return [*np.log1p(at_least), np.log(count)]
+class Savings:
+    """How many words of a text the toxic dictionary compresses by 1, 2, ... bytes better than the ordinary one."""
+
+    def __init__(self, toxic: bytes, ordinary: bytes):
+        self._toxic, self._ordinary = compressor(toxic), compressor(ordinary)
+        self._known: dict[bytes, int] = {}
+
+    def _saved(self, word: bytes) -> int:
+        saved = self._known.get(word)
+        if saved is None:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            window = (b" " + word + b" ") * TIMES
+            saved = min(max(len(self._ordinary.compress(window)) - len(self._toxic.compress(window)), 0), MOST_SAVED)
+            self._known[word] = saved
+        return saved
+
+    def of(self, text: str | None) -> list[float]:
+        """The counts as logarithms, and that of all words."""
+        words = _words(text)
+        counts = np.bincount([self._saved(w) for w in words], minlength=MOST_SAVED + 1) if words else np.zeros(MOST_SAVED + 1)
+        at_least = np.cumsum(counts[::-1])[::-1][1:]
+        return [*np.log1p(at_least), math.log(len(words) + 1)]
+
+
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").split()
 
 
 def _scorer(sample: pd.DataFrame):
-    """Learn dictionaries and calibration; returns a function from texts to scores."""
-    texts = [t.lower().encode("utf-8", "replace") for t in sample["text"]]
+    """Learn dictionaries and calibration; returns both, or None without texts of both kinds."""
+    texts = [_words(t) for t in sample["text"]]
     toxic = [t for t, y in zip(texts, sample["label"], strict=True) if y]
     ordinary = [t for t, y in zip(texts, sample["label"], strict=True) if not y]
     if not toxic or not ordinary:
         return None
-    pieces = [t[k : k + 400] for t in ordinary for k in range(0, len(t), 4000)]
-    dictionaries = toxic_dictionary(toxic, ordinary), train_dictionary(pieces)
-    pair = [compressor(d) for d in dictionaries]
-    x = np.array([window_savings(t, *pair) for t in sample["text"]])
+    dictionaries = (
+        train_dictionary(telling_words(toxic, ordinary), TOXIC_BYTES),
+        train_dictionary([b" ".join(words) for words in ordinary], DICTIONARY_BYTES),
+    )
+    savings = Savings(*dictionaries)
+    x = np.array([savings.of(t) for t in sample["text"]])
     return dictionaries, fit_logistic(x, sample["label"].to_numpy(), sample["weight"].to_numpy())
 
 
 def _scores(model):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pair = [compressor(d) for d in model[0]] if model else []
+        savings = Savings(*model[0]) if model else None
         for texts in batches:
             if model and len(texts):
-                x = np.array([window_savings(t.as_py(), *pair) for t in texts])
+                x = np.array([savings.of(t.as_py()) for t in texts])
                 yield pa.array(sigmoid(model[1](x)), pa.float64())
             else:
                 yield pa.array(np.zeros(len(texts)), pa.float64())
@@ -135,7 +143,7 @@ def toxicity_scores(
 
     Learns from at most ``sample_rows`` texts of each label, weighted to the
     labels' shares among all labelled rows.  A NULL text counts
-    as empty and gets the score of a text without toxic windows; without labelled
+    as empty and gets the score of a text without toxic words; without labelled
     texts of both kinds every score is 0.  An existing
     column ``score`` is replaced; every other column passes through.
     """
