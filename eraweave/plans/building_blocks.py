@@ -8,6 +8,8 @@ temperature (dropping the filler field).
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from eraweave.operators.parse import (
 from eraweave.plans import series
 from eraweave.plans.loads import default_target, load_tolerant, reconcile
 from eraweave.sources.catalog import count_table_rows as _count_table_rows
-from eraweave.sources.catalog import read_table, register_view, write_table
-from eraweave.sources.tables import read_layouts, read_lines
+from eraweave.sources.catalog import read_table, register_view, table_exists, write_table
+from eraweave.sources.tables import DATASETS, read_layouts, read_lines
 
 # ---------------------------------------------------------------- era readers
 
@@ -78,12 +80,24 @@ def _checked_lines(spark: SparkSession, root: str, layout: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The six declared fields of each complete general-era pressure line, by position."""
-    ds = series.dataset(spark, root, "pressure")
-    lay = ds.layout("pressure_general")
-    lines = _checked_lines(spark, root, "pressure_general").select("file_path", "line_no", "line")
-    tokens = _split_whitespace(strip_bom(F.col("line")))
-    return lines.select("file_path", "line_no", *_extract_fields(tokens, list(lay.fields)))
+    """The declared fields of every line of both datasets, by position, as a map from name to token.
+
+    Fails on the first line with fewer tokens than its layout declares, naming
+    layout, file and line.
+    """
+    frames = []
+    for name in DATASETS:
+        ds = series.dataset(spark, root, name)
+        lines = fail_on_short_lines(parse_records(read_lines(spark, root, name), ds))
+        # A filler that an indented line leaves out is an empty token.
+        tokens = _split_whitespace(strip_bom(F.col("line")))
+        tokens = F.when(F.col("token_count") > F.size(tokens), F.concat(F.array(F.lit("")), tokens)).otherwise(tokens)
+        names = F.lit(None).cast("array<string>")
+        for lay in ds.layouts:
+            names = F.when(F.col("layout") == lay.name, F.array(*map(F.lit, lay.fields))).otherwise(names)
+        fields = F.map_from_arrays(names, F.slice(tokens, F.lit(1), F.size(names)))
+        frames.append(lines.select("layout", "file_path", "line_no", fields.alias("fields")))
+    return frames[0].union(frames[1])
 
 
 def apply_declared_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -155,9 +169,13 @@ def write_parquet_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table, output_columns(ds))
 
 
-def scan_catalog_table(spark: SparkSession, root: str) -> DataFrame:
-    """A stored table read back through the catalog by name."""
-    return write_parquet_table(spark, root)
+def scan_catalog_table(spark: SparkSession, root: str, *, table: str = "stored_pressure_records") -> DataFrame:
+    """A stored table read through the catalog by name; the pressure records are stored under it where it does not exist yet."""
+    ds = series.dataset(spark, root, "pressure")
+    name = f"{table}_{zlib.crc32(root.encode()):08x}"
+    if not table_exists(spark, name):
+        write_table(series.accepted(spark, root, "pressure").select(*output_columns(ds)), name, default_target(spark, name)[1])
+    return read_table(spark, name, output_columns(ds))
 
 
 def count_input_rows(spark: SparkSession, root: str) -> DataFrame:
