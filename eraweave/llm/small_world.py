@@ -129,6 +129,7 @@ def _index(k: int):
         return pa.table(
             {
                 "shard": table["shard"][:1],
+                "length": pa.array([x.shape[1]], pa.int32()),
                 "vectors": pa.array([x.tobytes()], pa.binary()),
                 "ids": pa.array([ids.tobytes()], pa.binary()),
                 "held": pa.array([places.tobytes()], pa.binary()),
@@ -140,7 +141,7 @@ def _index(k: int):
     return run
 
 
-_INDEX = "shard long, vectors binary, ids binary, held binary, members array<binary>, links array<binary>"
+_INDEX = "shard long, length int, vectors binary, ids binary, held binary, members array<binary>, links array<binary>"
 
 
 def build_index(vectors: DataFrame, id_col: str, vector_col: str, k: int) -> DataFrame:
@@ -182,15 +183,18 @@ def _search_shard(k: int):
 def search_index(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int) -> DataFrame:
     """Each query's ``k`` nearest indexed vectors other than its own: query_id, rank, id and score (the cosine).
 
-    Blocks of queries visit every shard; equal scores rank by the smaller id.
+    Blocks of queries visit every shard with vectors of their length; equal scores
+    rank by the smaller id.  Queries and indexed vectors that are NULL, zero or hold NULL or
+    non-finite components take no part, and an empty table finds nothing.
     """
     asked = queries.select(
         F.col(id_col).cast("long").alias("query_id"), F.col(vector_col).cast("array<double>").alias("vector")
     ).where(F.col("query_id").isNotNull() & comparable("vector"))
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks).cast("long")))
-    numbers = [r.shard for r in index.select("shard").collect()]
-    everywhere = asked.withColumn("shard", F.explode(F.array(*[F.lit(n).cast("long") for n in numbers]) if numbers else F.array().cast("array<long>")))
+    # One row for each shard; a query visits those that hold vectors of its length.
+    shards = F.broadcast(index.select(F.col("shard").alias("visited"), "length"))
+    everywhere = asked.join(shards, F.size("vector") == F.col("length")).withColumn("shard", F.col("visited") + 0)
     spread = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     found = (
         spread.groupBy("shard", "block")

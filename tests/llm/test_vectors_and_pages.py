@@ -125,3 +125,20 @@ def test_sites_below_a_suffix_of_two_labels_are_judged_apart(spark):
         found = hosts.host_reputation(spark.createDataFrame(seen, "host string, bad int")).collect()
         shares.append({r.host.removesuffix(f".{suffix}"): r.share for r in found})
     assert shares[0] == pytest.approx(shares[1])
+
+
+def test_queries_are_compared_with_vectors_of_their_length_alone(spark):
+    # Made-up vectors of two lengths, with ties and unusable rows.
+    draw = np.random.default_rng(9)
+    rows = [(k, draw.integers(-3, 4, 3 + k % 2).astype(float).tolist()) for k in range(60)]
+    rows += [(60, None), (61, [0.0] * 3), (62, [1.0, float("nan"), 1.0]), (63, [5.0])]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    usable = {k: np.array(v) for k, v in rows if v and np.isfinite(v).all() and np.any(v)}
+    expected = []
+    for q, x in usable.items():
+        near = [(-round(float(x @ y / np.linalg.norm(x) / np.linalg.norm(y)), 9), k) for k, y in usable.items() if k != q and len(y) == len(x)]
+        expected += [(q, rank, -score) for rank, (score, _) in enumerate(sorted(near)[:4], 1)]
+    found = small_world.search_index(small_world.build_index(table, "id", "v", 4), table, "id", "v", 4).collect()
+    assert len(found) == len(expected)
+    assert np.allclose(sorted((r.query_id, r["rank"], r.score) for r in found), sorted(expected))
+    assert small_world.search_index(small_world.build_index(table.limit(0), "id", "v", 4), table, "id", "v", 4).count() == 0
