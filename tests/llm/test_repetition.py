@@ -6,7 +6,9 @@ import hashlib
 import random
 from fractions import Fraction
 
-from eraweave.llm.exact_copies import mark_copies
+import duckdb
+
+from eraweave.llm.exact_copies import EXACT_DOCUMENT_COPIES_SQL, exact_document_copies, mark_copies
 from eraweave.llm.periodic import collapse_runs, run_report
 
 
@@ -29,6 +31,12 @@ def test_exact_copies_equal_grouping_by_text(spark):
     assert mark_copies(docs.limit(0)).count() == 0
 
 
+def test_document_copies_equal_reference_sql(spark, sf001):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sf001}/documents.parquet')")
+    assert sorted(map(tuple, exact_document_copies(spark, sf001).collect())) == sorted(con.sql(EXACT_DOCUMENT_COPIES_SQL).fetchall())
+
+
 def _runs(words: list[str]) -> list[tuple[int, int, int]]:
     """Every longest stretch by trying all periods."""
     found, n = [], len(words)
