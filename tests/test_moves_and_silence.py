@@ -89,6 +89,12 @@ def test_archive_values_at_the_time_of_each_pressure_reading(spark, scratch):
     assert sorted((r.obs_date.day, r.asked_at.day, r.readings and r.readings[0], r.status) for r in found.collect()) == [
         (1, 1, None, "later"), (1, 2, "1.0", "held"), (1, 5, "3.0", "held"), (2, 3, "2.0", "held"), (3, 4, None, "later"), (4, 6, None, "never"),
     ]
+    con = duckdb.connect()
+    for name in ("layouts", "pressure_lines", "temperature_lines"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{scratch}/{name}.parquet/*.parquet')")
+    expected = con.sql(long_term.ARCHIVE_VALUES_AS_OF_SQL).df()
+    keys = ["station", "obs_date", "asked_at", "valid_from", "file_path", "status"]
+    assert sorted_times(found.toPandas(), keys) == sorted_times(expected, keys)
 
 
 def test_alerts_are_the_same_in_one_batch_or_many_and_after_a_restart(spark, scratch):
@@ -123,6 +129,8 @@ def duck_alerts(root: str) -> pd.DataFrame:
 
 def sorted_times(pdf: pd.DataFrame, keys: list[str]) -> list[tuple]:
     def told(value) -> str:
-        return "" if pd.isna(value) else str(pd.Timestamp(value).tz_localize(None)) if isinstance(value, pd.Timestamp) else str(value)
+        if pd.isna(value):
+            return ""
+        return str(pd.Timestamp(value).tz_localize(None)) if isinstance(value, dt.date) else str(value)
 
     return sorted(tuple(told(v) for v in row) for row in pdf[keys].itertuples(index=False))
