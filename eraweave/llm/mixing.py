@@ -96,13 +96,15 @@ def mix_sources(
     """
     out = [c for c in docs.columns if c.lower() not in ("reading", "block", "place")]
     unit = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / (1 << 40)
+    # The documents' own columns travel as one, so that no name of theirs can clash.
     placed = docs.select(
-        *out,
+        F.struct(*[F.col(f"`{c}`") for c in out]).alias("_doc"),
+        token_estimate(F.col(text_col)).alias("_tokens"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
         unit.alias("_unit"),
     ).withColumn("_slice", F.floor(F.col("_unit") * SLICES))
     slices = materialize(
-        placed.groupBy("_source", "_slice").agg(F.sum(token_estimate(F.col(text_col))).alias("tokens")), "slices"
+        placed.groupBy("_source", "_slice").agg(F.sum("_tokens").alias("tokens")), "slices"
     )
     sources = slices.groupBy("_source").agg(F.sum("tokens").alias("total"))
     everything = sources.agg(F.sum("total").alias("n")).first().n or 1
@@ -135,7 +137,7 @@ def mix_sources(
     )
     progress = (F.col("reading") + F.col("_at")) / F.col("_readings")
     return read.select(
-        *out,
+        "_doc.*",
         "reading",
         F.least(F.floor(progress * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
         F.xxhash64(F.lit(seed), "reading", "_unit").alias("place"),

@@ -26,10 +26,56 @@ from eraweave.llm.tokens import encode_column
 
 #: Examples that are packed together at most.
 WINDOW = 200_000
+#: Different needs that are compared at once, about.
+CELL = 600
 
 _PIECES = "doc_id long, start long, length long, loss_tokens long, ids_crc32 long, doc_tokens long"
 
 
+class _Waiting:
+    """The needs that examples still have, in cells of similar ones, so that a choice looks at few of them."""
+
+    def __init__(self, kinds: np.ndarray, capacity: np.ndarray):
+        share = kinds / capacity
+        side = max(1, int((len(kinds) / CELL) ** 0.5))
+        cell = (np.minimum((share * side).astype(np.int64), side - 1) * side ** np.arange(kinds.shape[1])).sum(1)
+        order = np.argsort(cell, kind="stable")
+        members = np.split(order, np.flatnonzero(np.diff(cell[order])) + 1)
+        self.capacity = capacity
+        self.cells = [(m, kinds[m], share[m]) for m in members]
+        self.least = np.array([c[1].min(0) for c in self.cells])
+        self.most = np.array([c[1].max(0) for c in self.cells])
+
+    def best(self, room: np.ndarray) -> tuple[int, int] | None:
+        """Cell and place there of the fitting needs with the largest dot product; the first of equal ones."""
+        weight = room / self.capacity
+        if len(self.cells) == 1:
+            fits = (self.cells[0][1] <= room).all(1)
+            at = int(np.where(fits, self.cells[0][2] @ weight, -1.0).argmax())
+            return (0, at) if fits[at] else None
+        # What fits needs no more than there is room.
+        bound = np.where((self.least <= room).all(1), np.minimum(self.most, room) @ (weight / self.capacity), -1.0)
+        top, first, found = -1.0, 0, None
+        while True:
+            c = int(bound.argmax())
+            # A bound may fall short of its cell's values by a rounding error.
+            if bound[c] < max(top - 1e-9, 0.0):
+                return found
+            bound[c] = -1.0
+            numbers, kinds, share = self.cells[c]
+            value = np.where((kinds <= room).all(1), share @ weight, -1.0)
+            at = int(value.argmax())
+            if value[at] >= 0 and (value[at] > top or value[at] == top and numbers[at] < first):
+                top, first, found = value[at], numbers[at], (c, at)
+
+    def remove(self, c: int, at: int) -> None:
+        keep = np.arange(len(self.cells[c][0])) != at
+        self.cells[c] = tuple(values[keep] for values in self.cells[c])
+        if len(keep) == 1:
+            self.cells.pop(c)
+            self.least, self.most = np.delete(self.least, c, 0), np.delete(self.most, c, 0)
+
+
 def place(needs: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A sequence number and a position within it for every example.
 
@@ -37,32 +83,28 @@ def place(needs: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarr
     exceeds a limit on its own gets a sequence to itself.
     """
     kinds, kind, left = np.unique(needs, axis=0, return_inverse=True, return_counts=True)
-    waiting = np.split(np.argsort(kind, kind="stable"), np.cumsum(left)[:-1])
+    examples = np.split(np.argsort(kind, kind="stable"), np.cumsum(left)[:-1])
     number, position = np.zeros(len(needs), np.int64), np.zeros(len(needs), np.int64)
-    share = kinds / capacity
+    waiting = _Waiting(kinds, capacity)
     sequence = 0
-    while len(kinds):
+    while waiting.cells:
         room, at = capacity.astype(np.int64), 0
-        while True:
-            fits = (kinds <= room).all(1)
-            if not fits.any():
+        while waiting.cells and (room > 0).all():
+            found = waiting.best(room)
+            if found is None:
                 if at:
                     break
-                fits[:] = True
-            pick = int(np.where(fits, share @ (room / capacity), -1.0).argmax())
+                # Nothing that is left fits into an empty sequence.
+                found = 0, 0
+            cell, k = found
+            pick = waiting.cells[cell][0][k]
             left[pick] -= 1
-            example = waiting[pick][left[pick]]
+            example = examples[pick][left[pick]]
             number[example], position[example] = sequence, at
             at += 1
             room = room - kinds[pick]
             if not left[pick]:
-                keep = left > 0
-                kinds, share, left = kinds[keep], share[keep], left[keep]
-                waiting.pop(pick)
-                if not len(kinds):
-                    break
-            if (room <= 0).any():
-                break
+                waiting.remove(cell, k)
         sequence += 1
     return number, position
 
@@ -129,9 +171,9 @@ def pack_examples(
 
     ``keys`` tell examples apart and fix the outcome when a task runs again.
     NULL sizes count as 0.  An example above a limit gets its own sequence; no
-    row is dropped or cut.
+    row is dropped or cut.  Columns named ``sequence_id`` or ``offset`` are replaced.
     """
-    named = examples.withColumns({tokens: F.col(tokens).cast("long"), loss_tokens: F.col(loss_tokens).cast("long")})
+    named = examples.drop("sequence_id", "offset").withColumns({tokens: F.col(tokens).cast("long"), loss_tokens: F.col(loss_tokens).cast("long")})
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in named.schema)
     pack = _pack([tokens, "", loss_tokens], np.array([max_tokens, max_segments, max_loss_tokens]), tokens)
     return (
