@@ -24,10 +24,15 @@ from eraweave.sources.catalog import shared_dir
 TOXIC = 0.7
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Documents with their own columns in one, ``doc``, so that a column named ``score`` is not replaced."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are not recognised as toxic."""
+    """Documents that are not recognised as toxic; NULL and empty texts stay, and so do repeated rows."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return toxicity_scores(docs, docs, labels).where(F.col("score") < TOXIC).select(*docs.columns)
+    return toxicity_scores(_whole(docs), docs, labels).where(F.col("score") < TOXIC).select("doc.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,7 +40,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     if model is None:
         return docs
-    return with_quality(docs, model).where(F.col("score") >= BORDER).select(*docs.columns)
+    return with_quality(_whole(docs), model).where(F.col("score") >= BORDER).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
