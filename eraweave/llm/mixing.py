@@ -96,9 +96,10 @@ def mix_sources(
     """
     out = [c for c in docs.columns if c.lower() not in ("reading", "block", "place")]
     unit = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / (1 << 40)
-    # The documents' own columns travel as one, so that no name of theirs can clash.
+    # The documents' own columns travel under numbers, so that no name of theirs can clash.
+    own = {c: f"_own{k}" for k, c in enumerate(out)}
     placed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in out]).alias("_doc"),
+        *[F.col(f"`{c}`").alias(name) for c, name in own.items()],
         token_estimate(F.col(text_col)).alias("_tokens"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
         unit.alias("_unit"),
@@ -137,7 +138,7 @@ def mix_sources(
     )
     progress = (F.col("reading") + F.col("_at")) / F.col("_readings")
     return read.select(
-        "_doc.*",
+        *[F.col(name).alias(c) for c, name in own.items()],
         "reading",
         F.least(F.floor(progress * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
         F.xxhash64(F.lit(seed), "reading", "_unit").alias("place"),
