@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow as pa
 
 #: Words in each of a worker's two tables at most.
 REMEMBERED = 700_000
-#: Characters that are encoded in one go.
-BATCH_CHARS = 4_000_000
+#: Characters that are encoded in one go, and new words that are encoded as one text.
+BATCH_CHARS, JOINED_WORDS = 2_000_000, 1000
 
 #: Marks a word that no blank precedes.
 _BARE = "\x01"
@@ -59,6 +60,14 @@ class Encoder:
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = sorted(special, key=len, reverse=True)
         self.borders = re.compile(f"({'|'.join(map(re.escape, self.special))})")
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edge[[i for t, i in vocabulary.items() if (t.endswith(self.suffix) if self.suffix else t[:1] == "Ġ")]] = True
+        #: Marks that the tokenizer takes apart from the letters before them.
+        cut = self.tokenizer.pre_tokenizer
+        marks = [m for m in ",." if cut and cut.pre_tokenize_str(f"a{m}")[-1][0] == m]
+        self.marks = {w[1:]: ids for w, ids in self._encode([_BARE + m for m in marks]).items()}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -72,21 +81,32 @@ class Encoder:
                 words += [_BARE + stretch] if k % 2 else cut_words(stretch)
         return words
 
+    def _ends(self, ids: np.ndarray) -> np.ndarray:
+        """Where words end, as far as the ids show it: before a token with a blank or after one that ends a word."""
+        edges = np.flatnonzero(self.edge[ids])
+        return edges + 1 if self.suffix else np.append(edges[1:], len(ids))
+
     def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word; those after a blank are encoded as one text and told apart by their places in it."""
-        out = {}
-        text = {w: spelled(w) for w in words}
-        joined = [w for w in words if text[w][:1] == " " and len(w.split()) == 1 and not w[0].isspace() and not w[-1].isspace()]
-        for at in range(0, len(joined), 5000):
-            part = joined[at : at + 5000]
-            found = self.tokenizer.encode("".join(map(text.get, part)), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in part])
-            starts = np.array([a for a, _ in found.offsets])
-            cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-            ids = np.array(found.ids, "<u4").tobytes()
-            out.update((w, ids[a:b]) for w, a, b in zip(part, cuts, cuts[1:], strict=False))
-        rest = [w for w in words if w not in out]
-        found = self.tokenizer.encode_batch_fast([text[w] for w in rest], add_special_tokens=False)
+        """Ids of each word; those after a blank are encoded as one text and told apart by their borders in it."""
+        out, rest = {}, []
+        # Words of letters alone have one border each, which their ids show.
+        words = sorted(words, key=str.isalpha)
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            joined = [w for w in part if w[:1] != _BARE]
+            if " ".join(joined).split() != joined:
+                joined = [w for w in joined if w.split() == [w]]
+            if len(joined) < len(part):
+                rest += set(part).difference(joined)
+            found = self.tokenizer.encode("".join([" " + w for w in joined]), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = self._ends(ids)
+            if len(ends) != len(joined) or not all(map(str.isalpha, joined)):
+                places = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)) + 1)
+                ends = np.searchsorted(np.array([a for a, _ in found.offsets]), places)
+            cuts, data = [0, *(4 * ends).tolist()], ids.tobytes()
+            out.update(zip(joined, [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
+        found = self.tokenizer.encode_batch_fast(list(map(spelled, rest)), add_special_tokens=False)
         out.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found, strict=True))
         return out
 
@@ -95,29 +115,39 @@ class Encoder:
         for text in texts:
             words += self._cut(text) if text else []
             ends.append(len(words))
-        ids = list(map(self.known.get, words))
-        unknown = [k for k, x in enumerate(ids) if x is None]
-        if unknown:
-            missing = {words[k] for k in unknown}
-            new = {w: self.older[w] for w in missing & self.older.keys()} if self.older else {}
-            new |= self._encode([w for w in missing if w not in new])
-            for k in unknown:
-                ids[k] = new[words[k]]
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, self.older = {}, self.known
-            self.known.update(new)
+        distinct = set(words)
+        missing = distinct.difference(self.known)
+        new = {w: self.older[w] for w in missing if w in self.older} if self.older else {}
+        missing.difference_update(new)
+        # A comma or stop after a letter is cut off, so that the word itself is encoded once.
+        # Letters beyond Latin-1 may end in a combining sign once the tokenizer has normalised them.
+        marked = [w for w in missing if w[-1:] in self.marks and w[-2:-1].isalpha() and w[-2] < "\u0100"]
+        stems = {w[:-1] for w in marked}
+        new |= {w: self.older[w] for w in stems if w in self.older}
+        new |= self._encode(list(missing.difference(marked).union(stems).difference(self.known, new)))
+        for w in marked:
+            stem = w[:-1]
+            new[w] = (new[stem] if stem in new else self.known[stem]) + self.marks[w[-1]]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, self.older = {w: self.known[w] for w in distinct.difference(new)}, self.known
+        self.known.update(new)
+        ids = list(map(self.known.__getitem__, words))
         return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; a NULL text is an empty one."""
-        out, some, chars = [], [], 0
+        return list(self.encode_each(texts))
+
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of every text in turn, of which only some are held at once."""
+        some, chars = [], 0
         for text in texts:
             if some and chars + len(text or "") > BATCH_CHARS:
-                out += self._encode_some(some)
+                yield from self._encode_some(some)
                 some, chars = [], 0
             some.append(text)
             chars += len(text or "")
-        return out + self._encode_some(some)
+        yield from self._encode_some(some)
 
 
 @lru_cache(maxsize=4)
@@ -126,6 +156,6 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_column(path: str, texts: pa.Array) -> list[bytes]:
-    """Ids of an Arrow column of texts."""
-    return encoder(path).encode(texts.to_pylist())
+def encode_column(path: str, texts: pa.Array) -> Iterator[bytes]:
+    """Ids of an Arrow column of texts, in turn."""
+    return encoder(path).encode_each(text.as_py() for text in texts)

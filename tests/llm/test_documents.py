@@ -94,6 +94,23 @@ def test_remembered_words_give_the_tokenizers_ids(docs, name, monkeypatch):
     assert encoder.encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_marks_and_without_letters_keep_their_ids(name, monkeypatch):
+    monkeypatch.setattr(tokens, "JOINED_WORDS", 7)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["one, two. three., four.. five,. 6, 7. it's, x's. é, É. ß. ª, e\u0301. ...", "one two, don't. can't, a-b, c_d. 12a. a12, (b). b", "ONE, Two.\nThree.\nfour,", "\u0130. a\u0130, \u0958. \u0416.", ", . ,a .b"]
+    expected = [x[:-1].tobytes() for x in encoded(path, texts)]
+    assert tokens.Encoder(path).encode(texts) == expected
+
+
+def test_few_texts_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(tokens, "BATCH_CHARS", 100)
+    read = []
+    texts = (read.append(k) or invented(k, 10) for k in range(1000))
+    next(tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode_each(texts))
+    assert len(read) < 20
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = token_files.write_token_files(docs, path, scratch)
