@@ -26,7 +26,7 @@ from eraweave.sources.catalog import materialize
 #: Text of which one range holds the phrases.
 RANGE_BYTES = 16 << 20
 #: Words counted in one automaton before it is sent off, and arcs held before automata are united.
-SHARD_WORDS, HELD_ARCS = 2_000_000, 6_000_000
+SHARD_WORDS, HELD_ARCS = 1_000_000, 6_000_000
 #: Parts that make up more than this part of all words are sent to the phrases: at most 1000 for each length.
 HOT_PART = 1000
 
@@ -40,8 +40,8 @@ _SHARDS_SQL = "lang string, range long, machine binary, names binary, words long
 _LISTED = pa.schema([("lang", pa.string()), ("phrase", pa.list_(pa.int64())), ("n", pa.int64()), ("name", pa.binary())])
 
 
-def read_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, dict[int, bytes]]]:
-    """For runs of texts: the words' hashes, how many words follow each in its piece, and the name of each hash."""
+def read_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]]:
+    """For runs of texts: the words' hashes, how many words follow each in its piece, the distinct hashes and their names, one a line."""
     for _, raw, borders in text_slices(texts):
         raw = _READ[raw]
         pieces = np.union1d(np.flatnonzero(raw == 0x0A), borders)
@@ -55,7 +55,7 @@ def read_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, dict[
         distinct, first = np.unique(words, return_index=True)
         data = raw.tobytes()
         spelled = [data[a:b] for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
-        yield words, left, dict(zip(distinct.tolist(), spelled, strict=True))
+        yield words, left, distinct, b"\n".join(spelled)
 
 
 def _row(lang: str, number: int, machine: list[transducers.Arcs], names: dict[int, bytes], words: int) -> dict:
@@ -75,22 +75,29 @@ def _count(longest: int, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
 
-        def send(lang: str) -> pa.RecordBatch:
-            words, left, names = zip(*held.pop(lang), strict=True)
-            machine = transducers.count_phrases(np.concatenate(words), np.concatenate(left), longest, ranges)
-            spelled = {w: name for part in names for w, name in part.items()}
-            rows = [_row(lang, r, part, spelled, 0) for r, part in transducers.split(machine).items()]
-            return pa.RecordBatch.from_pylist(rows, _SHARDS)
+        def send(lang: str) -> Iterator[pa.RecordBatch]:
+            words, left, distinct, names = map(list, zip(*held.pop(lang), strict=True))
+            words, left = np.concatenate(words), np.concatenate(left)
+            machine = transducers.count_phrases(words, left, longest, ranges)
+            del words, left
+            spelled = {}
+            while names:
+                spelled.update(zip(distinct.pop().tolist(), names.pop().split(b"\n"), strict=False))
+            parts = transducers.split(machine)
+            del machine
+            # Ranges are turned into bytes one at a time, to hold little at once.
+            for r in list(parts):
+                yield pa.RecordBatch.from_pylist([_row(lang, r, parts.pop(r), spelled, 0)], _SHARDS)
 
         for batch in batches:
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
                 for piece in read_pieces(batch.column("text").filter(pc.equal(langs, lang))):
                     held.setdefault(lang, []).append(piece)
-                    if sum(len(words) for words, _, _ in held[lang]) >= SHARD_WORDS:
-                        yield send(lang)
+                    if sum(len(piece[0]) for piece in held[lang]) >= SHARD_WORDS:
+                        yield from send(lang)
         for lang in list(held):
-            yield send(lang)
+            yield from send(lang)
 
     return run
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from eraweave.llm import collocations as module
@@ -53,3 +54,10 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, longest):
         found = sorted(tuple(r) for r in collocations(docs, longest=longest, top=top).collect())
         assert found == _expected(texts, longest, 10, 50, top)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_counts_leave_one_range_at_a_time():
+    words = [f"w{k % 97} v{k % 89} u{k % 83}" for k in range(3000)]
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": [" ".join(words), None, "one two"]})
+    sent = list(module._count(3, 40)(iter([texts])))
+    assert len(sent) > 30 and all(len(batch) == 1 for batch in sent)
