@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, and logistic regression on their features."""
+"""Labelled documents, all or a bounded sample of them, and logistic regression on their features."""
 
 from __future__ import annotations
 
@@ -10,18 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int
-) -> pd.DataFrame:
-    """At most ``rows`` labelled texts of each label 0 and 1, chosen by a hash of the id, as (text, label, weight).
+def labelled_rows(labels: DataFrame, id_col: str, label_col: str, rows: int | None = None) -> DataFrame:
+    """The ids labelled 0 or 1, as (id, label, weight): all of them, or at most ``rows`` of each label, chosen by a hash of the id.
 
-    A text's weight is the number of labelled rows that it stands for, so that
-    weighted shares of the labels are those of all labelled rows.  Rows whose
-    id, text or label is NULL are not learned from.
+    A row's weight is the number of labelled rows that it stands for, so that
+    weighted shares of the labels are those of all labelled rows.
     """
-    key = F.col(id_col).cast("long")
-    known = labels.select(key.alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
-    held = {r.label: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
+    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
+    known = known.where("id is not null and label in (0, 1)")
+    if rows is None:
+        return known.withColumn("weight", F.lit(1.0))
+    held = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = [
         known.where(F.col("label") == y)
         .orderBy(F.xxhash64("id"), "id")
@@ -29,8 +28,23 @@ def labelled_sample(
         .withColumn("weight", F.lit(max(1.0, held.get(y, 0) / rows)))
         for y in (0, 1)
     ]
-    texts = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas()
+    return chosen[0].union(chosen[1])
+
+
+def known_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The texts that can be learned from, as (id, text); NULL ones cannot."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int
+) -> pd.DataFrame:
+    """At most ``rows`` labelled texts of each label 0 and 1, as (text, label, weight); see ``labelled_rows``.
+
+    Rows whose id, text or label is NULL are not learned from.
+    """
+    chosen = F.broadcast(labelled_rows(labels, id_col, label_col, rows))
+    sample = known_texts(docs, id_col, text_col).join(chosen, "id").toPandas()
     return sample.sort_values(["id", "text"])[["text", "label", "weight"]]
 
 

@@ -3,8 +3,10 @@
 A Bradley-Terry model gives every document a worth; the better of two is
 preferred with the logistic probability of the difference.  The worth is linear
 in features of the whole text, so learning is a logistic regression on feature
-differences.  The border between good and bad is the quantile of the labelled
-texts' worths that the share of bad ones among all labelled rows gives.
+differences.  Every labelled text takes part: texts meet in groups of bounded
+size, each of which holds texts of both labels, and Spark fits the regression
+on the pairs of all groups.  The border between good and bad is the quantile of
+the labelled texts' worths that the share of bad ones gives.
 """
 
 from __future__ import annotations
@@ -12,16 +14,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eraweave.llm.labelled import fit_logistic, held_out, labelled_sample, sigmoid
+from eraweave.llm.labelled import held_out, known_texts, labelled_rows, sigmoid
 from eraweave.llm.words import shingle_sets, text_slices, word_hashes
+from eraweave.sources.catalog import materialize
 
-#: Labelled texts of each label that preference pairs are drawn from at most, and pairs per text.
-SAMPLE_ROWS, PAIRS = 3000, 8
+#: Preference pairs per text of the more frequent label.
+PAIRS = 8
+#: Texts of the more frequent label that meet in a group, about, and of the rarer one at least.
+GROUP, RARER = 1000, 100
 #: The score at which a document counts as good.
 BORDER = 0.3
 
@@ -78,19 +84,56 @@ def weighted_quantile(values: np.ndarray, weight: np.ndarray, share: float) -> f
     return float(np.interp(middle[0] + share * (middle[-1] - middle[0]), middle, values))
 
 
-def learn_worth(sample: pd.DataFrame):
-    """The worth function, its border and its scale; None without texts of both labels."""
-    x, y = text_features(pa.array(sample["text"], pa.string())), sample["label"].to_numpy()
-    weight = sample["weight"].to_numpy()
+def _features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        x = text_features(texts)
+        yield pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def _pairs(key: tuple, group: pa.Table) -> pa.Table:
+    """Random pairs of a good and a bad text of a group: how the first of the two differs, and whether it is the good one."""
+    group = group.sort_by([("id", "ascending"), ("copy", "ascending")])
+    x = np.stack(group["x"].to_numpy()) if len(group) else np.zeros((0, 1))
+    y = group["label"].to_numpy()
     good, bad = x[y == 1], x[y == 0]
-    if not len(good) or not len(bad):
+    pairs = PAIRS * max(len(good), len(bad)) if len(good) and len(bad) else 0
+    draw = np.random.default_rng(key[0].as_py())
+    ahead = good[draw.integers(0, len(good), pairs)] - bad[draw.integers(0, len(bad), pairs)] if pairs else x[:0]
+    won = np.arange(pairs) % 2
+    ahead = np.where(won[:, None] == 1, ahead, -ahead)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(ahead.ravel()), ahead.shape[1]).cast(pa.list_(pa.float64()))
+    return pa.table({"ahead": lists, "won": pa.array(won, pa.int64())})
+
+
+def learn_worth(known: DataFrame) -> tuple[np.ndarray, float] | None:
+    """How much each feature is worth, and the border; None without texts of both labels.
+
+    ``known`` holds ``id``, ``label``, ``weight`` and features ``x`` of every text to learn from.
+    """
+    held = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    if len(held) < 2:
         return None
-    draw = np.random.default_rng(0)
-    pairs = PAIRS * max(len(good), len(bad))
-    ahead = good[draw.integers(0, len(good), pairs)] - bad[draw.integers(0, len(bad), pairs)]
-    won = draw.random(pairs) < 0.5
-    worth = fit_logistic(np.where(won[:, None], ahead, -ahead), won.astype(float), intercept=False)
-    return worth, weighted_quantile(worth(x), weight, weight[y == 0].sum() / weight.sum())
+    groups = 1 + max(held.values()) // GROUP
+    # Texts of a rare label go to several groups, so that none lacks them.
+    copies = F.when(F.col("label") == min(held, key=held.get), -(-RARER * groups // min(held.values()))).otherwise(1)
+    pairs = (
+        known.select("id", "label", "x", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(groups)))).alias("copy"))
+        .groupBy(F.pmod(F.xxhash64("id") + F.col("copy"), F.lit(groups)).alias("group"))
+        .applyInArrow(_pairs, "ahead array<double>, won long")
+        .select(array_to_vector("ahead").alias("features"), F.col("won").cast("double").alias("label"))
+    )
+    ridge = 1 / (PAIRS * max(held.values()))
+    worth = LogisticRegression(fitIntercept=False, regParam=ridge, maxIter=50).fit(pairs).coefficients.toArray()
+    value = F.aggregate(F.zip_with("x", F.array(*map(F.lit, worth.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    # Worths that differ by less than a hundredth share a row, so that their number is bounded.
+    rows = (
+        known.select("label", "weight", F.greatest(F.least(value, F.lit(500.0)), F.lit(-500.0)).alias("worth"))
+        .groupBy(F.round("worth", 2))
+        .agg(F.avg("worth").alias("worth"), F.sum("weight").alias("weight"), F.sum(F.when(F.col("label") == 0, F.col("weight")).otherwise(0)).alias("bad"))
+        .toPandas()
+    )
+    weight = rows["weight"].to_numpy()
+    return worth, weighted_quantile(rows["worth"].to_numpy(), weight, rows["bad"].sum() / weight.sum())
 
 
 def _scores(model):
@@ -98,7 +141,7 @@ def _scores(model):
         for texts in batches:
             if model and len(texts):
                 worth, border = model
-                scores = sigmoid(worth(text_features(texts)) - border + np.log(BORDER / (1 - BORDER)))
+                scores = sigmoid(text_features(texts) @ worth - border + np.log(BORDER / (1 - BORDER)))
             else:
                 scores = np.zeros(len(texts))
             yield pa.array(scores, pa.float64())
@@ -113,10 +156,14 @@ def learn_quality(
     text_col: str = "text",
     label_col: str = "quality",
     *,
-    sample_rows: int = SAMPLE_ROWS,
+    sample_rows: int | None = None,
 ):
-    """What ``with_quality`` scores by, from at most ``sample_rows`` texts of each label; None without texts of both."""
-    return learn_worth(labelled_sample(learn_from, labels, id_col, text_col, label_col, sample_rows))
+    """What ``with_quality`` scores by, from all labelled texts; None without texts of both labels.
+
+    ``sample_rows`` is for quick trials: at most so many texts of each label are learned from.
+    """
+    texts = known_texts(learn_from, id_col, text_col).select("id", F.arrow_udf(_features, "array<double>")("text").alias("x"))
+    return learn_worth(materialize(texts.join(labelled_rows(labels, id_col, label_col, sample_rows), "id"), "text_features"))
 
 
 def with_quality(docs: DataFrame, model, text_col: str = "text") -> DataFrame:
@@ -132,11 +179,11 @@ def quality_scores(
     text_col: str = "text",
     label_col: str = "quality",
     *,
-    sample_rows: int = SAMPLE_ROWS,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Add ``score`` (0 to 1; good from 0.3) to every row of ``docs``, from the whole text alone.
 
-    Preference pairs come from at most ``sample_rows`` texts of each label.  A
+    Learns from all labelled texts, or from at most ``sample_rows`` of each label where given.  A
     NULL text counts as empty; without labelled texts of both kinds every score
     is 0.  An existing column ``score`` is replaced; every other column
     passes through.

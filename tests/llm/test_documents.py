@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eraweave.llm import minhash, mixing, packing, token_files, tokens
+from eraweave.llm import minhash, mixing, packing, preference, token_files, tokens
 from eraweave.llm.compression import toxicity_scores
 from eraweave.llm.preference import quality_scores
 
@@ -197,3 +197,15 @@ def test_no_document_counts_as_poor_without_labels_of_both_kinds(spark, docs, sc
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").where(kept)
     labels.write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.drop_poor(spark, docs, scratch).count() == docs.count()
+
+
+def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
+    # Made-up texts: only one in a hundred of the poor ones is shouted, the others are full of figures.
+    monkeypatch.setattr(preference, "GROUP", 50)
+    rows = [(k, invented(k, 20) + (" !!! !!!" if k % 300 == 0 else " 17 4 99 12" if k % 3 == 0 else ""), int(k % 3 > 0)) for k in range(1200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    learned = []
+    monkeypatch.setattr(preference, "learn_worth", lambda known, learn=preference.learn_worth: learned.append(known.count()) or learn(known))
+    got = preference.quality_scores(known, known, known).toPandas()
+    assert learned == [1200]
+    assert ((got.score >= preference.BORDER) == (got.quality == 1)).mean() > 0.98
