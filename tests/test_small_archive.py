@@ -112,6 +112,17 @@ def test_reports_on_the_small_archive(spark, scratch):
     assert [(r.position, r.field, r.spark_type, r.valid) for r in schemas][:2] == [(1, "filler", "STRING", True), (2, "year", "STRING", True)]
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_report_on_dates_reads_each_date_once(spark, scratch):
+    root = _write(spark, os.path.join(scratch, "dates"), [*CLEAN_PRESSURE, (P_OLD, 3, "1900 1 4 750.1 3.5")], CLEAN_TEMPERATURE)
+    report = quality.era_year_mismatch(spark, root)
+    assert [(r.file_path, r.line_no, r.first_year, r.last_year) for r in report.collect()] == [(P_OLD, 3, 1756, 1858)]
+    assert _plan(report).count("regexp_replace(") == 2  # one for each dataset
+
+
 def test_catalog_counts(spark, scratch):
     root = _write(spark, os.path.join(scratch, "catalog"), CLEAN_PRESSURE, CLEAN_TEMPERATURE)
     rows = {r.dataset: r for r in catalog_jobs.sql_catalog_queries(spark, root).collect()}
