@@ -293,7 +293,7 @@ def duplicate_dates_within_file(spark: SparkSession, root: str) -> DataFrame:
     grouped = recs.groupBy("file_path", "obs_date").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.sort_array(F.collect_list("line_no")).alias("line_numbers"),
-        F.countDistinct("readings").alias("_versions"),
+        F.size(F.collect_set(F.array_join("readings", " "))).alias("_versions"),
     )
     return grouped.where(F.col("occurrences") > 1).select(
         "file_path", "obs_date", "occurrences", "line_numbers", (F.col("_versions") > 1).alias("conflicting")

@@ -123,6 +123,16 @@ def test_a_report_on_dates_reads_each_date_once(spark, scratch):
     assert _plan(report).count("regexp_replace(") == 2  # one for each dataset
 
 
+def test_repeated_days_are_counted_in_one_pass(spark, scratch):
+    again = "archive/station=s1/air_pressure_general/s1_1900_d6.txt"
+    days = [(P_NEW, 1, "1900 2 3 1001.5"), (P_NEW, 2, "1900 2 3 1001.6"), (P_NEW, 3, "1900 2 4 1000.0"), (P_NEW, 4, "1900 2 4 1000.0"), (again, 1, "1900 2 3 1001.5")]
+    root = _write(spark, os.path.join(scratch, "repeated"), days, CLEAN_TEMPERATURE)
+    within, between = quality.duplicate_dates_within_file(spark, root), quality.duplicate_station_dates(spark, root)
+    assert sorted((r.obs_date.day, r.occurrences, r.line_numbers, r.conflicting) for r in within.collect()) == [(3, 2, [1, 2], True), (4, 2, [3, 4], False)]
+    assert [(r.obs_date.day, r.file_count, r.row_count, r.versions) for r in between.collect()] == [(3, 2, 3, 2)]
+    assert "Expand" not in _plan(within)
+
+
 def test_catalog_counts(spark, scratch):
     root = _write(spark, os.path.join(scratch, "catalog"), CLEAN_PRESSURE, CLEAN_TEMPERATURE)
     rows = {r.dataset: r for r in catalog_jobs.sql_catalog_queries(spark, root).collect()}
