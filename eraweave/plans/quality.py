@@ -304,9 +304,10 @@ def duplicate_station_dates(spark: SparkSession, root: str) -> DataFrame:
     """Station days delivered by two or more files, with the number of versions."""
     recs = accepted_both(spark, root).where(F.col("obs_date").isNotNull())
     grouped = recs.groupBy("dataset", "station", "obs_date").agg(
-        F.countDistinct("file_path").alias("file_count"),
+        # Sets of one day's few files need one pass; distinct counts would shuffle every row three times.
+        F.size(F.collect_set("file_path")).cast("bigint").alias("file_count"),
         F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("readings").alias("versions"),
+        F.size(F.collect_set(F.array_join("readings", " "))).cast("bigint").alias("versions"),
     )
     return grouped.where(F.col("file_count") >= 2)
 

@@ -130,7 +130,7 @@ def test_repeated_days_are_counted_in_one_pass(spark, scratch):
     within, between = quality.duplicate_dates_within_file(spark, root), quality.duplicate_station_dates(spark, root)
     assert sorted((r.obs_date.day, r.occurrences, r.line_numbers, r.conflicting) for r in within.collect()) == [(3, 2, [1, 2], True), (4, 2, [3, 4], False)]
     assert [(r.obs_date.day, r.file_count, r.row_count, r.versions) for r in between.collect()] == [(3, 2, 3, 2)]
-    assert "Expand" not in _plan(within)
+    assert "Expand" not in _plan(within) + _plan(between)
 
 
 def test_catalog_counts(spark, scratch):
