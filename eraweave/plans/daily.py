@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eraweave.operators.merge import latest_per_day, merge_into
+from eraweave.operators.merge import ORDER_KEY, latest_per_day, merge_into
 from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
 from eraweave.operators.typed import daily_mean as _daily_mean
 from eraweave.plans import series
@@ -185,15 +185,9 @@ def latest_observation_per_station(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for name in DATASETS:
         ds = series.dataset(spark, root, name)
-        m = series.merged(spark, root, name)
-        last = m.groupBy("station").agg(
-            F.max(
-                F.struct(
-                    "obs_date",
-                    F.array(*[F.col(c) for c in ds.reading_columns]).alias("readings"),
-                    "received_at",
-                )
-            ).alias("_l")
+        # Of a station's last day the latest delivery wins, as in the merged series, so no other day is merged.
+        last = series.deliveries(spark, root, name).where(F.col("obs_date").isNotNull()).groupBy("station").agg(
+            F.max(F.struct("obs_date", *ORDER_KEY, F.array(*ds.reading_columns).alias("readings"))).alias("_l")
         )
         frames.append(
             last.select(F.lit(name).alias("dataset"), "station", "_l.obs_date", "_l.readings", "_l.received_at")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eraweave.plans import building_blocks, catalog_jobs, loads, quality
+from eraweave.plans import building_blocks, catalog_jobs, daily, loads, quality
 
 LAYOUT_SCHEMA = "layout STRING, dataset STRING, path_glob STRING, declared_schema STRING, first_year INT, last_year INT, missing_marker STRING"
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING, station STRING, received_at TIMESTAMP"
@@ -133,6 +133,16 @@ def test_repeated_days_are_counted_in_one_pass(spark, scratch):
     assert "Expand" not in _plan(within) + _plan(between)
 
 
+def test_the_latest_day_is_found_without_merging_all_others(spark, scratch):
+    later = "archive/station=s1/air_pressure_general/s1_1900_d7.txt"
+    days = [(P_NEW, 1, "1900 2 3 1001.5"), (P_NEW, 2, "1900 2 4 1009.9"), (later, 1, "1900 2 4 1000.0"), (later, 2, "1900 2 4 1000.1"), (later, 3, "1900 2 2 999.9")]
+    root = _write(spark, os.path.join(scratch, "latest"), days, CLEAN_TEMPERATURE)
+    latest = daily.latest_observation_per_station(spark, root)
+    found = {r.dataset: r for r in latest.collect()}
+    assert found["pressure"].obs_date == dt.date(1900, 2, 4) and found["pressure"].readings == ["1000.1", "NaN"]
+    assert _plan(latest).count("Aggregate [") == 2  # one for each dataset
+
+
 def test_catalog_counts(spark, scratch):
     root = _write(spark, os.path.join(scratch, "catalog"), CLEAN_PRESSURE, CLEAN_TEMPERATURE)
     rows = {r.dataset: r for r in catalog_jobs.sql_catalog_queries(spark, root).collect()}
