@@ -116,6 +116,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_a_report_on_dates_reads_each_date_once(spark, scratch):
     root = _write(spark, os.path.join(scratch, "dates"), [*CLEAN_PRESSURE, (P_OLD, 3, "1900 1 4 750.1 3.5")], CLEAN_TEMPERATURE)
     report = quality.era_year_mismatch(spark, root)
@@ -130,7 +134,8 @@ def test_repeated_days_are_counted_in_one_pass(spark, scratch):
     within, between = quality.duplicate_dates_within_file(spark, root), quality.duplicate_station_dates(spark, root)
     assert sorted((r.obs_date.day, r.occurrences, r.line_numbers, r.conflicting) for r in within.collect()) == [(3, 2, [1, 2], True), (4, 2, [3, 4], False)]
     assert [(r.obs_date.day, r.file_count, r.row_count, r.versions) for r in between.collect()] == [(3, 2, 3, 2)]
-    assert "Expand" not in _plan(within) + _plan(between)
+    assert "Expand" not in _plan(between)
+    assert _shuffles(quality.duplicate_dates_within_file(spark, root)) == 1
 
 
 def test_the_latest_day_is_found_without_merging_all_others(spark, scratch):
