@@ -4,8 +4,9 @@ A byte-pair tokenizer never merges across the borders that its pre-tokenizer
 sets, and single blanks and line ends between words are always such borders.
 So a text's ids are those of its words put together, and words that were seen
 before come from a table.  The table belongs to the worker process and outlives
-its tasks.  When it is full, a new one begins, and words that still occur move
-over from the old one.  Special tokens such as ``<|endoftext|>`` split a text
+its tasks.  It keeps a word from its second time on, as most words of large
+corpora never come back.  When it is full, a new one begins, and words that still
+occur move over from the old one.  Special tokens such as ``<|endoftext|>`` split a text
 before all else, so what stands between them is cut into words on its own.
 """
 
@@ -15,14 +16,17 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 
 #: Words in each of a worker's two tables at most.
-REMEMBERED = 700_000
+REMEMBERED = 200_000
+#: Marks for words that were met, found by hash.
+MET = 1 << 23
 #: Characters that are encoded in one go, and new words that are encoded as one text.
-BATCH_CHARS, JOINED_WORDS = 2_000_000, 1000
+BATCH_CHARS, JOINED_WORDS = 500_000, 1000
 
 #: Marks a word that no blank precedes.
 _BARE = "\x01"
@@ -70,6 +74,7 @@ class Encoder:
         self.marks = {w[1:]: ids for w, ids in self._encode([_BARE + m for m in marks]).items()}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.met = np.zeros(MET, bool)
 
     def _cut(self, text: str) -> list[str]:
         """The text's words, with special tokens as words of their own."""
@@ -130,8 +135,15 @@ class Encoder:
             new[w] = (new[stem] if stem in new else self.known[stem]) + self.marks[w[-1]]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, self.older = {w: self.known[w] for w in distinct.difference(new)}, self.known
+            self.met[:] = False
         self.known.update(new)
         ids = list(map(self.known.__getitem__, words))
+        # Words that are met for the first time go again.
+        new = list(new)
+        places = np.fromiter(map(hash, new), np.int64, len(new)) % len(self.met)
+        for word in compress(new, ~self.met[places]):
+            del self.known[word]
+        self.met[places] = True
         return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -209,3 +209,14 @@ def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
     got = preference.quality_scores(known, known, known).toPandas()
     assert learned == [1200]
     assert ((got.score >= preference.BORDER) == (got.quality == 1)).mean() > 0.98
+
+
+def test_tokenizer_keeps_only_words_that_come_back():
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(["again", *(f"w{k}x{n}" for n in range(500))]) for k in range(4)]
+    for text in texts:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [np.array(expected, "<u4").tobytes()]
+    assert any(word.endswith("again") for word in encoder.known)
+    # A few words may share a mark with others.
+    assert len(encoder.known) < 20
