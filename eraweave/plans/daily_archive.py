@@ -35,7 +35,7 @@ from eraweave.operators.merge import ORDER_KEY, latest_per_day
 from eraweave.operators.parse import layout_name, parse_records
 from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
 from eraweave.plans import series
-from eraweave.plans.loads import ACCEPTED_PRESSURE_SQL, ACCEPTED_TEMPERATURE_SQL
+from eraweave.plans.loads import ACCEPTED_PRESSURE_SQL, ACCEPTED_TEMPERATURE_SQL, open_files
 from eraweave.plans.quality import FILE_LAYOUTS_SQL
 from eraweave.sources.catalog import read_if_present, register_table, shared_dir
 from eraweave.sources.tables import DATASETS, read_lines
@@ -123,6 +123,20 @@ class DailyArchive:
                 register_table(self.spark, f"{prefix}_{ds.name}", getattr(at, ds.name), self.daily(ds, at).schema)
 
 
+def held_after_arrivals(rows: DataFrame) -> DataFrame:
+    """One row for each station day and arrival day with the rows ``held`` after it and ``before`` it.
+
+    ``rows`` hold station, obs_date, arrival_day (NULL for what was stored before) and ``row``,
+    whose order is that of deliveries.  Dealt out by station day, they travel once.
+    """
+    dealt = rows.repartition("station", "obs_date")
+    arrivals = dealt.groupBy("station", "obs_date", "arrival_day").agg(F.max("row").alias("row"))
+    day = Window.partitionBy("station", "obs_date").orderBy(F.asc_nulls_first("arrival_day"))
+    # What a day holds after each arrival is the latest delivery up to then.
+    held = F.max("row").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return arrivals.withColumn("held", held).withColumn("before", F.lag("held").over(day))
+
+
 def _store_steps(archive: DailyArchive, ds: Dataset, now: Commit, rows: DataFrame, folder: str) -> tuple[str, DataFrame]:
     """Merge parsed rows into the daily table, one arrival day after another, in a single pass.
 
@@ -131,12 +145,10 @@ def _store_steps(archive: DailyArchive, ds: Dataset, now: Commit, rows: DataFram
     """
     columns = _row_columns(ds)
     row = F.struct(*columns).alias("row")
-    delivered = rows.where("obs_date IS NOT NULL").groupBy("station", "obs_date", "arrival_day").agg(F.max(row).alias("row"))
+    delivered = rows.where("obs_date IS NOT NULL").select("station", "obs_date", "arrival_day", row)
     stored = archive.daily(ds, now).select("station", "obs_date", F.lit(None).cast("date").alias("arrival_day"), row)
+    steps = held_after_arrivals(stored.unionByName(delivered))
     day = Window.partitionBy("station", "obs_date").orderBy(F.asc_nulls_first("arrival_day"))
-    # What a day holds after each arrival is the latest delivery up to then.
-    held = F.max("row").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    steps = stored.unionByName(delivered).withColumn("held", held).withColumn("before", F.lag("held").over(day))
 
     def readings(of: str):
         return F.array(*[F.col(f"{of}.{c}") for c in ds.reading_columns])
@@ -148,7 +160,8 @@ def _store_steps(archive: DailyArchive, ds: Dataset, now: Commit, rows: DataFram
         F.when(F.col("arrival_day").isNotNull(), effect.otherwise("same_days")).alias("effect"),
     )
     seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
-    told.observe(seen, F.count(F.when(F.col("last"), 1)).alias("days")).write.partitionBy("last").parquet(folder)
+    with open_files(archive.spark, 2):
+        told.observe(seen, F.count(F.when(F.col("last"), 1)).alias("days")).write.partitionBy("last").parquet(folder)
     table = f"{folder}/last=true"
     if not seen.get["days"]:
         archive.spark.createDataFrame([], _daily_schema(ds)).write.parquet(table)
@@ -165,10 +178,12 @@ def _apply_dataset(archive: DailyArchive, ds: Dataset, now: Commit, lines: DataF
     layout = layout_name(F.col("file_path"), ds.layouts)
     # Lines are parsed once; rows and short lines part ways in the write.
     short = F.col("short")
-    parse_records(lines, ds).select(
+    parsed = parse_records(lines, ds).select(
         "station", "obs_date", *_row_columns(ds), "arrival_day", F.when(short, F.col("line")).alias("line"),
         F.when(short, "short").otherwise("row").alias("outcome"),
-    ).write.partitionBy("outcome").parquet(kept)
+    )
+    with open_files(archive.spark, 2):
+        parsed.write.partitionBy("outcome").parquet(kept)
     unmatched = lines.withColumn("layout", layout).where("layout IS NULL")
     unmatched.select("station", *ORDER_KEY, "arrival_day", "line").write.parquet(f"{kept}/outcome=unmatched")
     schema = f"{_daily_schema(ds)}, arrival_day DATE, outcome STRING"

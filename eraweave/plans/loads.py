@@ -132,7 +132,7 @@ def load_dataset(
 
 
 @contextmanager
-def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+def open_files(spark: SparkSession, files: int) -> Iterator[None]:
     """Let tasks keep ``files`` output folders open at once, so that they need not sort their rows by folder."""
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
@@ -187,7 +187,7 @@ def load_with_rejects(
     if partition_by:
         # Each task sorts its rows by folder; dealt out by folder, in parts of even size, it has few to sort.
         watched = watched.hint("rebalance", "output", *partition_by)
-    with _open_files(spark, 0 if partition_by else 2):
+    with open_files(spark, 0 if partition_by else 2):
         watched.write.partitionBy("output", *partition_by).parquet(root)
     metrics = seen.get
     reject_path = "/".join([f"{root}/output=rejects", *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]])

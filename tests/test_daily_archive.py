@@ -109,3 +109,15 @@ def test_log_of_made_up_deliveries(spark, scratch):
     assert apply_deliveries(spark, scratch, archive) == 3
     found = [tuple(r)[2:] for r in archive.log().orderBy("arrival_day").collect()]
     assert found == [(1, 3, 0, 1, 0, 2, 0, 0), (2, 3, 1, 0, 1, 0, 1, 0), (1, 1, 0, 0, 0, 0, 0, 1)]
+
+
+def test_rows_travel_once_to_their_station_day(spark):
+    rows = spark.createDataFrame(
+        [("a", dt.date(1900, 1, 1), None, (1,)), ("a", dt.date(1900, 1, 1), dt.date(2020, 1, 1), (3,)),
+         ("a", dt.date(1900, 1, 1), dt.date(2020, 1, 1), (2,)), ("a", dt.date(1900, 1, 1), dt.date(2020, 1, 2), (0,))],
+        "station STRING, obs_date DATE, arrival_day DATE, row STRUCT<line_no: INT>",
+    )
+    held = daily_archive.held_after_arrivals(rows)
+    assert held._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = held.orderBy(F.asc_nulls_first("arrival_day")).select("held.line_no", "before.line_no").collect()
+    assert [tuple(r) for r in found] == [(1, None), (3, 1), (3, 3)]
