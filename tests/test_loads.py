@@ -136,3 +136,12 @@ def test_incremental_load_survives_a_stop(spark, sf001, scratch):
     assert got.count() == expected.count()
     assert sorted(got.collect()) == sorted(expected.collect())
     assert catalog_jobs.incremental_run(lines, ds, store) == 0
+
+
+def test_folders_kept_open_leave_room_for_one_more(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with loads.open_files(spark, 2):
+        # With two, a task would sort all rows that follow its first short line.
+        assert int(spark.conf.get(setting)) == 3
+    assert spark.conf.get(setting) == before
