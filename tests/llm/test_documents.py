@@ -220,3 +220,16 @@ def test_tokenizer_keeps_only_words_that_come_back():
     assert any(word.endswith("again") for word in encoder.known)
     # A few words may share a mark with others.
     assert len(encoder.known) < 20
+
+
+def test_recurring_words_leave_the_table_only_when_unused(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 30)
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked = []
+    monkeypatch.setattr(encoder, "_encode", lambda words, encode=encoder._encode: asked.extend(words) or encode(words))
+    for k in range(12):
+        text = f"always, here. {' '.join(f'w{k // 2}x{n}' for n in range(12))}\nalways here"
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text, None, "here  \n always"])[0] == np.array(expected, "<u4").tobytes()
+    # Once for each of the first two times, with and without a comma or stop.
+    assert asked.count("here") == 2
