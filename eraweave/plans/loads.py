@@ -46,6 +46,9 @@ from eraweave.operators.typed import PRESSURE_READINGS, TEMPERATURE_READINGS
 from eraweave.plans import reference_sql, series
 from eraweave.sources.tables import DATASETS, read_lines
 
+#: Folders of a partitioned table that a task keeps open at once; only beyond them it sorts its rows.
+MOST_FOLDERS = 500
+
 REJECT_COLUMNS = ("file_path", "line_no", "layout", "line", "token_count")
 
 # Reference SQL (DuckDB, over the views layouts and <dataset>_lines): every
@@ -137,7 +140,7 @@ def open_files(spark: SparkSession, files: int) -> Iterator[None]:
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
     # Once as many are open as the setting names, Spark sorts a task's remaining rows.
-    spark.conf.set(setting, str(max(files + 1 if files else 0, int(before))))
+    spark.conf.set(setting, str(max(files + 1, int(before))))
     try:
         yield
     finally:
@@ -186,9 +189,9 @@ def load_with_rejects(
     # Existing tables keep their rows until the new files are complete.
     root = location.rstrip("/") if mode == "error" else f"{location.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
     if partition_by:
-        # Each task sorts its rows by folder; dealt out by folder, in parts of even size, it has few to sort.
+        # Dealt out by folder, in parts of even size, a task's rows go to few folders.
         watched = watched.hint("rebalance", "output", *partition_by)
-    with open_files(spark, 0 if partition_by else 2):
+    with open_files(spark, MOST_FOLDERS if partition_by else 2):
         watched.write.partitionBy("output", *partition_by).parquet(root)
     metrics = seen.get
     reject_path = "/".join([f"{root}/output=rejects", *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]])

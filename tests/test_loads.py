@@ -145,3 +145,11 @@ def test_folders_kept_open_leave_room_for_one_more(spark):
         # With two, a task would sort all rows that follow its first short line.
         assert int(spark.conf.get(setting)) == 3
     assert spark.conf.get(setting) == before
+
+
+def test_partitioned_load_keeps_all_folders_of_a_task_open(spark, sf001, scratch, monkeypatch):
+    opened = []
+    monkeypatch.setattr(loads, "open_files", lambda spark, files, keep=loads.open_files: opened.append(files) or keep(spark, files))
+    got = catalog_jobs.write_partitioned_pressure_table(spark, sf001, table="open_years", location=os.path.join(scratch, "open_years"))
+    # With fewer, a task would sort its rows by folder, in memory that grows with them.
+    assert opened[0] > got.select("year").distinct().count()
